@@ -63,8 +63,8 @@ def _mtw_cdf(n: int, d: float) -> float:
     mat[m - 1, :] -= powers[::-1]
     if 2 * h - 1 > 0:
         mat[m - 1, 0] += (2 * h - 1) ** m
-    fact = np.array([math.factorial(v) if v >= 0 else 1 for v in range(m + 1)], dtype=float)
-    mat = np.where(diff > 0, mat / fact[np.clip(diff, 0, m)], mat)
+    inv_fact = np.array([math.exp(-math.lgamma(v + 1)) for v in range(m + 1)])
+    mat = np.where(diff > 0, mat * inv_fact[np.clip(diff, 0, m)], mat)
     q, e = _matrix_power_scaled(mat, n)
     s = q[k - 1, k - 1]
     for step in range(1, n + 1):

@@ -217,15 +217,19 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     m = norm_ppf((F.col("i") - F.lit(0.375)) / (n + F.lit(0.25)))
     grp = Window.partitionBy(*by)
     r = r.withColumn("_m", m).withColumn("_S", F.sum(F.col("_m") * F.col("_m")).over(grp))
+    # Group constants as their own columns, so each normal quantile is computed once.
     u = F.lit(1.0) / F.sqrt(n)
-    m_n = norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25)))
-    m_n1 = norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25)))
-    a_n = F.try_divide(m_n, F.sqrt(F.col("_S"))) + poly(u, SW_C1)
-    a_n1 = F.try_divide(m_n1, F.sqrt(F.col("_S"))) + poly(u, SW_C2)
+    r = (r.withColumn("_mn", norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25))))
+          .withColumn("_mn1", norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25))))
+          .withColumn("_rs", F.sqrt(F.col("_S"))))
+    r = (r.withColumn("_an", F.try_divide(F.col("_mn"), F.col("_rs")) + poly(u, SW_C1))
+          .withColumn("_an1", F.try_divide(F.col("_mn1"), F.col("_rs")) + poly(u, SW_C2)))
+    m_n, m_n1, a_n, a_n1 = F.col("_mn"), F.col("_mn1"), F.col("_an"), F.col("_an1")
     phi = F.when(F.col("n") > 5,
                  F.try_divide(F.col("_S") - 2 * m_n * m_n - 2 * m_n1 * m_n1,
                               1 - 2 * a_n * a_n - 2 * a_n1 * a_n1)) \
            .otherwise(F.try_divide(F.col("_S") - 2 * m_n * m_n, 1 - 2 * a_n * a_n))
+    r = r.withColumn("_phi", phi)
     i = F.col("i")
     big = F.col("n") > 5
     a = (F.when(F.col("n") == 3,
@@ -234,23 +238,24 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
           .when(i == 1, -a_n)
           .when(big & (i == F.col("n") - 1), a_n1)
           .when(big & (i == 2), -a_n1)
-          .otherwise(F.try_divide(F.col("_m"), F.sqrt(phi))))
+          .otherwise(F.try_divide(F.col("_m"), F.sqrt(F.col("_phi")))))
     agg = r.withColumn("_a", a).groupBy(*by).agg(
         F.first("n").alias("n"), F.sum(F.col("_a") * F.col("_x")).alias("_ax"),
         F.var_pop("_x").alias("_vp"))
     nn = F.col("n").cast("double")
     ssx = F.col("_vp") * nn
-    w = F.least(F.lit(1.0), F.try_divide(F.col("_ax") * F.col("_ax"), ssx))
-    y = F.log(F.lit(1.0) - w)
-    gamma = poly(nn, SW_GAMMA)
+    agg = agg.withColumn("_w", F.least(F.lit(1.0), F.try_divide(F.col("_ax") * F.col("_ax"), ssx)))
+    w = F.col("_w")
+    agg = agg.withColumn("_y", F.log(F.lit(1.0) - w)).withColumn("_gamma", poly(nn, SW_GAMMA))
+    y, gamma = F.col("_y"), F.col("_gamma")
     small_z = F.try_divide(-F.log(gamma - y) - poly(nn, SW_MU_SMALL), F.exp(poly(nn, SW_SIGMA_SMALL)))
     large_z = F.try_divide(y - poly(F.log(nn), SW_MU_LARGE), F.exp(poly(F.log(nn), SW_SIGMA_LARGE)))
+    agg = agg.withColumn("_z", F.when(F.col("n") <= 11, small_z).otherwise(large_z))
     p3 = F.greatest(F.lit(0.0), F.lit(6.0 / math.pi) * (F.asin(F.sqrt(w)) - F.lit(math.asin(math.sqrt(0.75)))))
     p = (F.when(F.col("n") == 3, p3)
           .when(w >= 1.0, F.lit(1.0))
-          .when(F.col("n") <= 11,
-                F.when(y >= gamma, F.lit(1e-99)).otherwise(norm_cdf(-small_z)))
-          .otherwise(norm_cdf(-large_z)))
+          .when((F.col("n") <= 11) & (y >= gamma), F.lit(1e-99))
+          .otherwise(norm_cdf(-F.col("_z"))))
     defined = (F.col("n") >= 3) & (F.col("_vp") > 0)
     return agg.select(*by, F.col("n").cast("bigint").alias("n"),
                       F.when(defined, w).alias("w"), F.when(defined, p).alias("p_value"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .keys import bounded, join_null_safe
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -26,25 +27,30 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
     """Add ``name``: the 0-based position of each row in ``order`` ascending.
 
     ``order`` must identify a row (break ties with an id). Positions are exactly
-    0..n-1. One range shuffle; the per-partition counts (one row per partition)
-    are broadcast back.
+    0..n-1. One range shuffle numbers the rows inside each range partition; the
+    numbered rows are checkpointed (Spark's range boundaries are sampled anew on
+    every evaluation, so sizes and numbers must come from one materialisation),
+    then the per-partition sizes, one row per partition, are broadcast back as
+    offsets.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
                 .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)) \
-                   .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+                   .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)) \
+                   .drop("_mid")
+    frozen = ranged.checkpoint(eager=True)
+    sizes = frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_size")).alias("_offset"))
     # offsets has one row per range partition: a proven small bound.
-    out = ranged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")) \
-              .drop("_mid", "_part", "_local", "_offset")
+    out = frozen.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
 
 
 def trailing_mean(df: DataFrame, value: str, position: str, width: int, name: str,

@@ -66,7 +66,7 @@ def review_prompt_rows(movies: DataFrame, models: Sequence[str] = DEFAULT_REVIEW
     titles = movies.select("movie_title").distinct()
     expanded = titles.select("movie_title",
                              F.explode(F.array(*[F.lit(m) for m in models])).alias("model")) \
-                     .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(n))).cast("bigint"))
+                     .withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint"))))
     seed = (F.pmod(F.xxhash64("movie_title", "model", "position"), F.lit(MAX_SEED)) + 1).cast("bigint")
     prompt = F.format_string(REVIEW_PROMPT.replace("{title}", "%1$s").replace("{seed}", "%2$d"),
                              F.col("movie_title"), F.col("seed"))
