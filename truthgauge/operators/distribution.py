@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from ..functions.kolmogorov import ks_pvalue_udf
 from ..functions.normal import norm_cdf, norm_pdf, norm_ppf, poly
-from .keys import bounded, join_null_safe
+from .keys import bounded, join_null_safe, materialize, small_side
 
 
 def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return df.select(*by, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
 
 
+def _reused_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The non-NULL values, materialised because the operator reads them twice."""
+    return materialize(_values(df, value, by))
+
+
 def _edges(stats: DataFrame) -> DataFrame:
     lo = F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min"))
     hi = F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max"))
@@ -43,10 +48,10 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 20)
     Columns: by..., bin, lower, upper, count, density.
     """
     by = list(by)
-    vals = _values(df, value, by)
+    vals = _reused_values(df, value, by)
     stats = _edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"),
                                          F.count(F.lit(1)).alias("_n")))
-    stats = bounded(stats) if by else F.broadcast(stats)
+    stats = small_side(stats) if by else F.broadcast(stats)
     binned = (join_null_safe(vals, stats, by) if by else vals.crossJoin(stats))
     counts = binned.groupBy(*by, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "_lo", "_hi", "_n",
@@ -68,9 +73,10 @@ def histogram_by_type(df: DataFrame, value: str, by: Sequence[str], kind: str,
     Columns: by..., kind, bin, lower, upper, count, density.
     """
     by = list(by)
-    vals = df.select(*by, kind, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    stats = bounded(_edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"),
-                                                 F.max("_x").alias("_max"))))
+    vals = materialize(df.select(*by, kind, F.col(value).cast("double").alias("_x"))
+                       .filter(F.col("_x").isNotNull()))
+    stats = small_side(_edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"),
+                                                     F.max("_x").alias("_max"))))
     binned = join_null_safe(vals, stats, by)
     counts = binned.groupBy(*by, kind, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     per_kind = vals.groupBy(*by, kind).agg(F.count(F.lit(1)).alias("_nk"))
@@ -94,13 +100,14 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
     Columns: by..., n, q1, median, q3, whisker_low, whisker_high, outliers.
     """
     by = list(by)
-    vals = _values(df, value, by)
+    vals = _reused_values(df, value, by)
     q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
                               F.percentile("_x", [0.25, 0.5, 0.75]).alias("_q"))
     q = q.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn("_uf", F.col("q3") + F.lit(k) * iqr)
+    q = materialize(q)
     qb = bounded(q) if by else F.broadcast(q)
     joined = join_null_safe(vals, qb.select(*by, "_lf", "_uf"), by) if by else vals.crossJoin(qb.select("_lf", "_uf"))
     inside_lo = F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))
@@ -144,12 +151,12 @@ def kde(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> Data
     Columns: by..., point, x, density.
     """
     by = list(by)
-    vals = _values(df, value, by)
+    vals = _reused_values(df, value, by)
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
                                   F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0)) \
                  .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    stats = bounded(stats)
+    stats = small_side(stats)
     grid_x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
     expanded = (join_null_safe(vals, stats, by)
                 .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

@@ -32,14 +32,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The row count is checked first (a metadata-only scan for a stored table);
-    above the bound the frame is returned unmarked and Spark joins it by shuffle.
+    The row count is checked first, so ``df`` must be cheap to count: a stored
+    table (a metadata-only count) or a materialised frame. Above the bound the
+    frame is returned unmarked and Spark joins it by shuffle.
     """
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from there.
+
+    For frames that a plan reads more than once (a series feeding several
+    statistics, group statistics that are size-checked before a broadcast): the
+    upstream work runs once, and the lineage is cut so a lost executor does not
+    recompute it.
+    """
+    from ..session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a derived frame that should be small (one row per group) and
+    broadcast it when its row count is within ``max_rows``."""
+    return bounded(materialize(df), max_rows)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key column."""

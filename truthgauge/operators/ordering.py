@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .keys import bounded, join_null_safe
+from .keys import join_null_safe, small_side
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -85,5 +85,5 @@ def group_position(df: DataFrame, group: Sequence[str], order: Sequence[str],
     group = list(group)
     pos = global_position(df, group + list(order), "_gpos")
     starts = pos.groupBy(*group).agg(F.min("_gpos").alias("_start"))
-    out = join_null_safe(pos, bounded(starts), group)
+    out = join_null_safe(pos, small_side(starts), group)
     return out.withColumn(name, F.col("_gpos") - F.col("_start")).drop("_gpos", "_start")

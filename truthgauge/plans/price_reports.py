@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import distribution as dist
+from ..operators.keys import materialize
 from ..sources.tables import read_table
 from . import prices as P
 
@@ -106,15 +107,15 @@ def market_volatility_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarterly_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return P.quarterly_pivot(kpi_quarterly_trend(spark, base))
+    return P.quarterly_pivot(materialize(kpi_quarterly_trend(spark, base)))
 
 
 def seasonal_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return P.seasonal_pivot(kpi_seasonal_bias(spark, base))
+    return P.seasonal_pivot(materialize(kpi_seasonal_bias(spark, base)))
 
 
 def last_quarters(spark: SparkSession, base: str) -> DataFrame:
-    return P.last_quarters(kpi_quarterly_trend(spark, base))
+    return P.last_quarters(materialize(kpi_quarterly_trend(spark, base)))
 
 
 def block_bias(spark: SparkSession, base: str, block_size: int = 20) -> DataFrame:
@@ -130,14 +131,14 @@ def smoothing_label_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_model_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    stored = _stored(spark, base)
+    stored = materialize(_stored(spark, base))
     matches = P.match_prices(stored, _actual(spark, base))
     return P.model_scorecard(P.model_leaderboard(matches), P.run_quality(stored),
                              P.variance_suppression(matches))
 
 
 def run_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    stored = _stored(spark, base)
+    stored = materialize(_stored(spark, base))
     return P.run_scorecard(P.run_quality(stored), P.run_accuracy(stored, _actual(spark, base)))
 
 
@@ -197,7 +198,7 @@ def error_normality_report(spark: SparkSession, base: str, start: str = PERIOD_S
                            end: str = PERIOD_END) -> DataFrame:
     """Mean monthly error per (model, area) over the period with Shapiro-Wilk and
     standardised Kolmogorov-Smirnov tests of the monthly mean errors."""
-    x = mean_errors(spark, base, start, end).select("model", "area", "mean_error")
+    x = materialize(mean_errors(spark, base, start, end).select("model", "area", "mean_error"))
     base_stats = x.groupBy(*ERROR_GROUP).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                                              F.avg("mean_error").alias("mean_error"))
     sw = dist.shapiro_wilk(x, "mean_error", ERROR_GROUP).select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import half_even, half_up
-from ..operators.keys import bounded, join_null_safe, latest_per_key
+from ..operators.keys import bounded, join_null_safe, latest_per_key, materialize
 from ..sources.tables import read_table
 
 PRICE_KEY = ["run_id", "area", "month"]
@@ -238,7 +238,7 @@ def register_kpi_views(stored: DataFrame, actual: DataFrame) -> dict[str, DataFr
 
 def join_key_report(stored: DataFrame, actual: DataFrame) -> DataFrame:
     """For every area on either side: presence, distinct months per side and shared months."""
-    gen_pairs = stored.select("area", "month").distinct()
+    gen_pairs = materialize(stored.select("area", "month").distinct())
     act_pairs = actual.select("area", "month").distinct()
     gen = gen_pairs.groupBy("area").agg(F.count(F.lit(1)).alias("generated_months"))
     act = act_pairs.groupBy("area").agg(F.count(F.lit(1)).alias("actual_months"))
