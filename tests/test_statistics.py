@@ -113,6 +113,13 @@ def test_qq_points_line(spark):
     assert out[0].slope == pytest.approx(slope) and out[0].intercept == pytest.approx(intercept)
     one = dist.qq_points(_frame(spark, [1.0]), "x", ["g"]).collect()[0]
     assert one.slope is None and one.r is None
+    const = dist.qq_points(_frame(spark, [2.0, 2.0, 2.0]), "x", ["g"]).collect()
+    assert all(r.slope is None and r.intercept is None and r.r is None for r in const)
+
+
+def test_global_histogram_of_nothing(spark):
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert dist.histogram(empty, "x", [], bins=10).count() == 0
 
 
 def _ks_d(values):

@@ -51,7 +51,8 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 20)
     vals = _reused_values(df, value, by)
     stats = _edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"),
                                          F.count(F.lit(1)).alias("_n")))
-    stats = small_side(stats) if by else F.broadcast(stats)
+    # A global histogram of no values has no bins.
+    stats = small_side(stats) if by else F.broadcast(stats.filter(F.col("_n") > 0))
     binned = (join_null_safe(vals, stats, by) if by else vals.crossJoin(stats))
     counts = binned.groupBy(*by, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "_lo", "_hi", "_n",
@@ -191,15 +192,15 @@ def qq_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
             .otherwise((F.col("i") - F.lit(0.3175)) / (n + F.lit(0.365))))
     pts = r.withColumn("theoretical", norm_ppf(pos)).withColumnRenamed("_x", "ordered")
     grp = Window.partitionBy(*by)
+    defined = (F.col("n") > 1) & (F.min("ordered").over(grp) < F.max("ordered").over(grp))
     slope = F.regr_slope("ordered", "theoretical").over(grp)
     icpt = F.regr_intercept("ordered", "theoretical").over(grp)
-    corr = F.corr("ordered", "theoretical").over(grp)
-    out = pts.select(*by, "i", "theoretical", "ordered", slope.alias("slope"),
-                     icpt.alias("intercept"), corr.alias("r"))
-    # Undefined lines (one value or constant values) are NULL, never NaN.
-    for c in ("slope", "intercept", "r"):
-        out = out.withColumn(c, F.when(~F.isnan(F.col(c)), F.col(c)))
-    return out
+    # Pearson's r written out: Spark's corr divides by zero for constant values.
+    corr = F.try_divide(F.covar_pop("ordered", "theoretical").over(grp),
+                        F.sqrt(F.var_pop("ordered").over(grp) * F.var_pop("theoretical").over(grp)))
+    # The line is undefined (NULL) for one value or constant values.
+    return pts.select(*by, "i", "theoretical", "ordered", F.when(defined, slope).alias("slope"),
+                      F.when(defined, icpt).alias("intercept"), F.when(defined, corr).alias("r"))
 
 
 # Royston (1995), AS R94: coefficients in ascending powers.
