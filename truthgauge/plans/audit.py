@@ -62,7 +62,7 @@ def recent(audit: DataFrame, n: int = 50) -> DataFrame:
 
 def audit_run_quality(spark: SparkSession, base: str) -> DataFrame:
     audit = read_table(spark, base, "quality_audit")
-    stored = stored_prices(read_table(spark, base, "price_writes"))
+    stored = stored_prices(read_table(spark, base, "price_writes"), ["model", "price_usd"])
     return run_checks(stored, next_id(audit, "log_id"))
 
 

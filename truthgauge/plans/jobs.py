@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PRICE_WRITES
+from ..operators.keys import materialize
 from ..session import store_dir
 from ..sources.tables import SnapshotStore, read_table
 from . import actuals as A
@@ -99,7 +100,7 @@ def price_generation_job(spark: SparkSession, base: str, primary: Callable, fall
 
 def publish_kpi_views(spark: SparkSession, base: str) -> DataFrame:
     """Register the seven KPI reports as temporary views and list them."""
-    stored = P.stored_prices(read_table(spark, base, "price_writes"))
+    stored = P.stored_prices(read_table(spark, base, "price_writes"), P.REPORT_COLUMNS)
     views = P.register_kpi_views(stored, read_table(spark, base, "actual_prices"))
     rows = [(name, ", ".join(df.columns)) for name, df in views.items()]
     return spark.createDataFrame(rows, "view string, columns string")
@@ -123,7 +124,7 @@ def kpi_report_job(spark: SparkSession, base: str, store: SnapshotStore | None =
     store = store or fresh_store(spark, "kpi")
     replace_actuals(store, read_table(spark, base, "actuals_wide"))
     actual = store.read("actual_prices")
-    stored = P.stored_prices(read_table(spark, base, "price_writes"))
+    stored = materialize(P.stored_prices(read_table(spark, base, "price_writes"), P.REPORT_COLUMNS))
     P.register_kpi_views(stored, actual)
     if not store.exists("quality_audit"):
         store.write("quality_audit", read_table(spark, base, "quality_audit"))

@@ -28,7 +28,7 @@ def _actual(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, base: str) -> DataFrame:
-    return P.stored_prices(_writes(spark, base))
+    return P.stored_prices(_writes(spark, base), P.REPORT_COLUMNS)
 
 
 def _matches(spark: SparkSession, base: str) -> DataFrame:

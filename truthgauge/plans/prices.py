@@ -53,11 +53,19 @@ def _in_range(p: Column) -> Column:
 
 # ---------------------------------------------------------------- building blocks
 
-def stored_prices(writes: DataFrame) -> DataFrame:
+# Columns the reports read from the stored prices besides the key.
+REPORT_COLUMNS = ["model", "price_usd"]
+
+
+def stored_prices(writes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest write per (run_id, area, month): greatest inserted_at, then write_id.
 
     Copies delivered twice count once; NULL area is a key value of its own.
+    ``columns`` limits the carried columns (the scan then reads only those);
+    by default all columns are kept.
     """
+    if columns is not None:
+        writes = writes.select(*PRICE_KEY, "inserted_at", "write_id", *columns)
     return latest_per_key(writes, PRICE_KEY, ["inserted_at", "write_id"])
 
 
