@@ -51,3 +51,23 @@ def scale_mismatch(c: Column) -> Column:
     rest = F.regexp_replace(c, UP_TO_FIRST_NUMBER, "")
     scales = F.regexp_extract_all(rest, F.lit(STATED_SCALE), 1)
     return F.coalesce(F.exists(scales, lambda x: x.try_cast("double") != F.lit(5.0)), F.lit(False))
+
+
+# A score written as a spreadsheet date: day number, '-', English month abbreviation.
+DAY_MONTH = "\\A([0-9]+)-([A-Za-z]{3})\\z"
+FRACTION = "\\A([0-9]+(?:\\.[0-9]+)?)\\s*/\\s*([0-9]+(?:\\.[0-9]+)?)\\z"
+
+
+def critic_score_rescaled(c: Column) -> Column:
+    """Critic score on a 0-5 scale: x/y as x / y * 5; a spreadsheet date 'D-Mon'
+    (a mangled 'M/D') as month / D * 5; a bare number as is; anything else NULL."""
+    from .months import MONTH_ABBREVIATIONS
+    t = strip_ws(c)
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    month = F.nullif(F.array_position(names, F.lower(F.regexp_extract(t, DAY_MONTH, 2))), F.lit(0))
+    frac = F.try_divide(F.regexp_extract(t, FRACTION, 1).try_cast("double"),
+                        F.regexp_extract(t, FRACTION, 2).try_cast("double")) * F.lit(5.0)
+    date = F.try_divide(month.cast("double"), F.regexp_extract(t, DAY_MONTH, 1).try_cast("double")) * F.lit(5.0)
+    return (F.when(t.rlike(FRACTION), frac)
+             .when(t.rlike(DAY_MONTH), date)
+             .when(t.rlike("\\A[0-9]+(\\.[0-9]+)?\\z"), t.try_cast("double")))

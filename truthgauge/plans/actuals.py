@@ -32,6 +32,12 @@ def long_actuals(wide: DataFrame, area_columns: dict[str, str] = AREA_COLUMNS) -
     return wide.select(month.alias("month"), F.inline(cells))
 
 
+def select_area(wide: DataFrame, column: str) -> DataFrame:
+    """One region column of the sheet as (month, actual_price_usd)."""
+    return wide.select(sheet_month(F.col("date_ym"), F.col("mon_yr")).alias("month"),
+                       plain_decimal(F.col(column)).alias("actual_price_usd"))
+
+
 def validated_actuals(wide: DataFrame, area_columns: dict[str, str] = AREA_COLUMNS,
                       observation: Observation | None = None) -> DataFrame:
     """Validated monthly actuals: month and price readable, price within range,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import half_up
+from ..operators.frames import migrate_table
 from ..operators.ordering import global_position
 from ..sources.tables import read_table
 from .prices import HIGH_PRICE, LOW_PRICE, stored_prices
@@ -30,15 +31,7 @@ def run_checks(stored: DataFrame, first_log_id: F.Column, logged_at: F.Column |
         F.struct(F.lit("out_of_range_check").alias("check_name"), F.col("oor").alias("records_failed"),
                  F.when(F.col("oor") > 0, "critical").otherwise("info").alias("severity")))
     rows = g.select("run_id", "model", "area", F.col("checked").alias("records_checked"), F.inline(checks))
-    rate = F.coalesce(half_up(F.try_divide(F.col("records_failed").cast("double"),
-                                           F.col("records_checked")), 4), F.lit(0.0))
-    rows = rows.withColumn("failure_rate", rate.cast("decimal(7,4)"))
-    pos = global_position(rows, ["run_id", "model", "area", "check_name"], "_p")
-    ts = logged_at if logged_at is not None else F.current_timestamp()
-    return pos.select((first_log_id + F.col("_p")).cast("bigint").alias("log_id"), "run_id", "model", "area",
-                      "check_name", F.col("records_checked").cast("bigint"),
-                      F.col("records_failed").cast("bigint"), "failure_rate", "severity",
-                      ts.alias("logged_at"))
+    return log_quality_checks(rows, first_log_id, logged_at)
 
 
 def next_id(df: DataFrame, col: str) -> F.Column:
@@ -49,7 +42,24 @@ def next_id(df: DataFrame, col: str) -> F.Column:
 
 def migrated(audit: DataFrame) -> DataFrame:
     """Rename model to version and keep run ids as text; nothing else changes."""
-    return audit.withColumnRenamed("model", "version").withColumn("run_id", F.col("run_id").cast("string"))
+    return migrate_table(audit, {"model": "version"}, {"run_id": "string"})
+
+
+def log_quality_checks(checks: DataFrame, first_log_id: F.Column,
+                       logged_at: F.Column | None = None) -> DataFrame:
+    """Audit rows for arbitrary checks: rate = failed / checked to 4 places (0 when
+    nothing was checked), severity 'info' when absent, log ids in (run_id, model,
+    area, check_name) order. The caller appends the result in one write."""
+    rate = F.coalesce(half_up(F.try_divide(F.col("records_failed").cast("double"),
+                                           F.col("records_checked")), 4), F.lit(0.0))
+    rows = checks.withColumn("failure_rate", rate.cast("decimal(7,4)")) \
+                 .withColumn("severity", F.coalesce(F.col("severity"), F.lit("info")))
+    pos = global_position(rows, ["run_id", "model", "area", "check_name"], "_p")
+    ts = logged_at if logged_at is not None else F.current_timestamp()
+    return pos.select((first_log_id + F.col("_p")).cast("bigint").alias("log_id"), "run_id", "model", "area",
+                      "check_name", F.col("records_checked").cast("bigint"),
+                      F.col("records_failed").cast("bigint"), "failure_rate", "severity",
+                      ts.alias("logged_at"))
 
 
 def recent(audit: DataFrame, n: int = 50) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ratings import clean_rating, critic_score_float, critic_score_text
+from ..functions.ratings import clean_rating, critic_score_float, critic_score_rescaled, critic_score_text
 from ..operators.keys import small_side
 from ..operators.ordering import group_position
 from ..sources.tables import read_table
@@ -20,9 +20,22 @@ def first_links(movies: DataFrame) -> DataFrame:
     return g
 
 
-def score_texts(critics: DataFrame) -> DataFrame:
-    return critics.select("seq", "link", "review_score",
-                          critic_score_text(F.col("review_score")).alias("score_text"))
+def score_texts(critics: DataFrame, rescale: bool = False) -> DataFrame:
+    """Scores as 'number/5' text; with ``rescale`` also ``score_5``, the score
+    converted to a 0-5 scale from its own denominator."""
+    out = critics.select("seq", "link", "review_score",
+                         critic_score_text(F.col("review_score")).alias("score_text"))
+    if rescale:
+        out = out.withColumn("score_5", critic_score_rescaled(F.col("review_score")))
+    return out
+
+
+def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a catalogue or critic-review CSV (quoted multi-line fields), naming the
+    film id column ``link``."""
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          .option("inferSchema", False).csv(path))
+    return df.withColumnsRenamed({"rotten_tomatoes_link": "link"})
 
 
 def score_floats(critics: DataFrame) -> DataFrame:

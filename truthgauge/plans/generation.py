@@ -42,6 +42,28 @@ def run_id_of(ts) -> F.Column:
     return F.date_format(ts, "yyyyMMddHHmmss")
 
 
+def stamp_run(df: DataFrame, run_ts, model: str | None = None, source_used: bool | None = None) -> DataFrame:
+    """Add the run id (``run_ts`` as yyyyMMddHHmmss), and when given the model and
+    the endpoint flag (true for the primary endpoint)."""
+    ts = run_ts if isinstance(run_ts, F.Column) else F.lit(run_ts).cast("timestamp")
+    out = df.withColumn("run_id", run_id_of(ts))
+    if model is not None:
+        out = out.withColumn("model", F.lit(model))
+    if source_used is not None:
+        out = out.withColumn("source_used", F.lit(source_used))
+    return out
+
+
+def normalize_price_batch(df: DataFrame) -> DataFrame:
+    """Typed price rows from text fields: price to a nullable integer (junk, fractions
+    and symbols to NULL), month kept as text, missing area or source to '', source
+    cut to 64 characters."""
+    out = df.withColumn("price_usd", integral_price(F.col("price_usd").cast("string"))) \
+            .withColumn("area", F.coalesce(F.col("area"), F.lit("")))
+    source = F.col("source") if "source" in df.columns else F.lit(None).cast("string")
+    return out.withColumn("source", clip(F.coalesce(source, F.lit("")), 64))
+
+
 # ---------------------------------------------------------------- prompts
 
 def price_prompt_rows(requests: DataFrame) -> DataFrame:
