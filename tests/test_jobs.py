@@ -160,3 +160,32 @@ def test_price_generation_job_with_stub_model(spark, data_dir):
     assert set(replies[replies.endpoint == "fallback"].request_id) == set(requests[requests.area == "CA"].request_id)
     assert (out.price_usd.isin([700000, 650000])).all()
     assert not out.source_used[out.area == "CA"].any()
+
+
+def test_run_quality_stream_survives_restart_and_many_batches(spark, data_dir):
+    """Writes arrive as files in write_id order over several micro-batches; the
+    stream is stopped and restarted from its checkpoint halfway."""
+    import pandas as pd
+    base = os.path.join(data_dir, "odd")
+    writes = pd.read_parquet(os.path.join(base, "price_writes.parquet"), dtype_backend="numpy_nullable")
+    writes = writes.sort_values("write_id")
+    incoming = tempfile.mkdtemp(prefix="writes-", dir="/tmp")
+    parts = [writes.iloc[k * len(writes) // 6:(k + 1) * len(writes) // 6] for k in range(6)]
+    store = _store(spark)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-", dir="/tmp") + "/q"
+    schema = read_table(spark, base, "price_writes").schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        streams.run_quality_monitor(spark, stream, store, checkpoint)
+
+    for k, part in enumerate(parts[:3]):
+        part.to_parquet(os.path.join(incoming, f"part-{k}.parquet"))
+    run()
+    for k, part in enumerate(parts[3:], start=3):
+        part.to_parquet(os.path.join(incoming, f"part-{k}.parquet"))
+    run()
+    got = streams.scorecards(store.read("run_counts"))
+    expect = prices.run_quality(prices.stored_prices(read_table(spark, base, "price_writes")))
+    assert not diff(_rows(got), _rows(expect))
+    assert store.read("run_counts").agg(F.max("epoch")).collect()[0][0] >= 5

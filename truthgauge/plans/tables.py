@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import STORED_TABLES
@@ -22,27 +21,37 @@ def ensure_tables(store: SnapshotStore) -> list[str]:
     return created
 
 
-def table_overview(store: SnapshotStore) -> DataFrame:
-    """One row per stored table: its name, committed version and column list."""
+def table_overview(store: SnapshotStore, spark: SparkSession, base: str) -> DataFrame:
+    """One row per stored table: its committed version and declared columns, and how
+    the delivered table of the same name under ``base`` conforms (rows, missing and
+    extra columns, columns whose type differs)."""
     rows = []
     for name, schema in STORED_TABLES.items():
-        rows.append((name, store.current_version(name), ", ".join(f.name for f in schema.fields)))
+        declared = {f.name: f.dataType for f in schema.fields}
+        try:
+            delivered = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+        except Exception:
+            delivered = None
+        if delivered is None:
+            rows.append((name, store.current_version(name), ", ".join(declared), None, None, None, None))
+            continue
+        found = {f.name: f.dataType for f in delivered.schema.fields}
+        missing = [c for c in declared if c not in found]
+        extra = [c for c in found if c not in declared]
+        retyped = [c for c in declared if c in found and found[c] != declared[c]]
+        rows.append((name, store.current_version(name), ", ".join(declared), delivered.count(),
+                     ", ".join(missing), ", ".join(extra), ", ".join(retyped)))
     schema = T.StructType([T.StructField("table", T.StringType()), T.StructField("version", T.IntegerType()),
-                           T.StructField("columns", T.StringType())])
-    return store.spark.createDataFrame(rows, schema)
+                           T.StructField("columns", T.StringType()), T.StructField("delivered_rows", T.LongType()),
+                           T.StructField("missing_columns", T.StringType()),
+                           T.StructField("extra_columns", T.StringType()),
+                           T.StructField("retyped_columns", T.StringType())])
+    return spark.createDataFrame(rows, schema)
 
 
 def create_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Create the stored tables under the session's store folder, seeded with the
-    rows of ``base`` for tables it already holds, and describe them."""
-    store = SnapshotStore(spark, f"{store_dir(spark)}/tables-{_slug(base)}")
-    for name, schema in STORED_TABLES.items():
-        if not store.exists(name):
-            src = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-            store.write(name, src.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-    return table_overview(store)
-
-
-def _slug(path: str) -> str:
-    import hashlib
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
+    """Create the stored tables (empty, with their schemas) under the session's store
+    folder when absent, and report how the tables delivered under ``base`` conform."""
+    store = SnapshotStore(spark, f"{store_dir(spark)}/tables")
+    ensure_tables(store)
+    return table_overview(store, spark, base)

@@ -9,10 +9,17 @@ is replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..functions.rounding import half_up
 
 from ..operators.keys import latest_per_key
 from ..plans import generation as G
@@ -21,6 +28,9 @@ from ..plans import reviews as R
 from ..session import ensure_checkpoint_dir, store_dir
 from ..sources.tables import SnapshotStore, _fs, read_table, table_path
 
+# The keyed-state function runs on executors; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRICE_ORDER = ["inserted_at", "_src", "_id1", "_id2"]
 STATE_COLUMNS = ["run_id", "area", "month", "model", "price_usd", "source_used", "inserted_at"]
 
@@ -128,34 +138,110 @@ def stream_review_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- run quality
 
+WRITE_STATE = T.StructType([
+    T.StructField("ts", T.LongType()), T.StructField("write_id", T.LongType()),
+    T.StructField("model", T.StringType()), T.StructField("price_usd", T.LongType()),
+])
+
+QUALITY_DELTA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("model", T.StringType()),
+    T.StructField("area", T.StringType()), T.StructField("sign", T.LongType()),
+    T.StructField("price_usd", T.LongType()),
+])
+
+
+def _latest_write_deltas(key, batches, state):
+    """Keep the latest write of one (run_id, area, month) key in state.
+
+    When a batch brings a later write, emit the retraction of the previous one
+    (sign -1) and the new one (sign +1); copies and late writes emit nothing.
+    """
+    run_id, area, _month = key
+    best = state.get if state.exists else None
+    changed = False
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        order = pd.DataFrame({"ts": pdf["ts"].values, "wid": pdf["write_id"].values}).sort_values(["ts", "wid"])
+        top = int(order.index[-1])
+        cand = (int(order["ts"].iloc[-1]), int(order["wid"].iloc[-1]), pdf["model"].iloc[top],
+                None if pd.isna(pdf["price_usd"].iloc[top]) else int(pdf["price_usd"].iloc[top]))
+        if best is None or (cand[0], cand[1]) > (best[0], best[1]):
+            if not changed:
+                previous = best
+            best = cand
+            changed = True
+    if not changed:
+        return
+    rows = []
+    if previous is not None:
+        rows.append((run_id, previous[2], area, -1, previous[3]))
+    rows.append((run_id, best[2], area, 1, best[3]))
+    state.update(best)
+    yield pd.DataFrame(rows, columns=["run_id", "model", "area", "sign", "price_usd"]).astype(
+        {"sign": "int64", "price_usd": "Int64"})
+
+
+def _merge_counts(store: SnapshotStore, deltas: DataFrame, epoch: int) -> None:
+    """Add signed deltas to the stored per-(run_id, model, area) counts.
+
+    The new version records the epoch that produced it, in the same write, so a
+    micro-batch replayed after a failure is recognised and skipped.
+    """
+    if store.exists("run_counts"):
+        done = store.read("run_counts").agg(F.max("epoch")).collect()[0][0]
+        if done is not None and done >= epoch:
+            return
+    p = F.col("price_usd")
+    sign = F.col("sign")
+    d = deltas.groupBy("run_id", "model", "area").agg(
+        F.sum(sign).alias("total_records"),
+        F.sum(F.when(p.isNull(), sign).otherwise(0)).alias("null_prices"),
+        F.sum(F.when((p < P.LOW_PRICE) | (p > P.HIGH_PRICE), sign).otherwise(0)).alias("out_of_range"),
+        F.sum(F.when(p.between(P.LOW_PRICE, P.HIGH_PRICE), sign).otherwise(0)).alias("valid_records"))
+    counts = ["total_records", "null_prices", "out_of_range", "valid_records"]
+    if store.exists("run_counts"):
+        d = store.read("run_counts").drop("epoch").unionByName(d).groupBy("run_id", "model", "area") \
+                 .agg(*[F.sum(c).alias(c) for c in counts])
+    store.write("run_counts", d.filter(F.col("total_records") > 0)
+                .select("run_id", "model", "area", *[F.col(c).cast("bigint") for c in counts],
+                        F.lit(epoch).cast("bigint").alias("epoch")))
+
+
+def scorecards(counts: DataFrame) -> DataFrame:
+    rate = F.col("valid_records").cast("double") / F.col("total_records") * F.lit(100.0)
+    return counts.select("run_id", "model", "area", "total_records", "null_prices", "out_of_range",
+                         "valid_records", half_up(rate, 2).alias("validity_rate_pct"),
+                         P.quality_gate(F.col("valid_records"), F.col("total_records")).alias("quality_gate"))
+
+
 def run_quality_monitor(spark: SparkSession, writes: DataFrame, store: SnapshotStore,
                         checkpoint: str) -> None:
     """Maintain the run quality scorecard over a stream of price writes.
 
-    The latest write per key is kept as state; each batch merges its writes into
-    the state and recomputes the scorecards of the runs it touched, so a write
-    that replaces a key moves its counts to the new row's group, and re-delivered
-    rows change nothing.
+    The latest write of every (run_id, area, month) lives in Spark's state store
+    (checkpointed with the stream). A write that replaces a key retracts the old
+    row's counts from its group and adds the new ones, so a key that changes
+    model moves to the new group; re-delivered and late rows change nothing.
+    Each micro-batch adds its deltas to the stored counts.
     """
+    keyed = writes.select(*P.PRICE_KEY, "model", "price_usd", F.unix_micros("inserted_at").alias("ts"),
+                          "write_id")
+    deltas = keyed.groupBy(*P.PRICE_KEY).applyInPandasWithState(
+        _latest_write_deltas, QUALITY_DELTA, WRITE_STATE, "append", GroupStateTimeout.NoTimeout)
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        state = P.stored_prices(batch if not store.exists("write_state")
-                                else store.read("write_state").unionByName(batch))
-        store.write("write_state", state)
-        state = store.read("write_state")
-        touched = batch.select("run_id").distinct()
-        fresh = P.run_quality(state.join(touched, "run_id", "left_semi"))
-        if store.exists("run_quality"):
-            kept = store.read("run_quality").join(touched, "run_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.write("run_quality", fresh)
+        _merge_counts(store, batch, epoch)
 
-    run_to_end(writes, handle, checkpoint)
+    query = (deltas.writeStream.outputMode("append").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def stream_run_quality(spark: SparkSession, base: str) -> DataFrame:
     store, checkpoint = _paths(spark, "stream-quality")
     run_quality_monitor(spark, read_stream(spark, base, "price_writes"), store, checkpoint)
-    return store.read("run_quality")
+    return scorecards(store.read("run_counts"))
 
 
 # ---------------------------------------------------------------- daily ratings
