@@ -95,3 +95,47 @@ def test_read_review_csv(spark, tmp_path):
     out = critics.read_review_csv(spark, str(path)).collect()
     assert [r.link for r in out] == ["/m/a", "/m/b"]
     assert out[0].review_content == 'Line one\nline "two"' and out[1].review_score is None
+
+
+def test_replay_churn_matches_pandas(spark, data_dir):
+    import os
+    import pandas as pd
+    from truthgauge.plans import price_reports
+    base = os.path.join(data_dir, "odd")
+    w = pd.read_parquet(os.path.join(base, "price_writes.parquet"), dtype_backend="numpy_nullable")
+    w = w.sort_values(["inserted_at", "write_id"])
+    expect = {}
+    for run, g in w.groupby("run_id"):
+        writes = keys = rewritten = changed = 0
+        deltas = []
+        for _, kg in g.groupby(["area", "month"], dropna=False):
+            f, l = kg.price_usd.iloc[0], kg.price_usd.iloc[-1]
+            n = kg.write_id.nunique()
+            writes += n
+            keys += 1
+            rewritten += n > 1
+            if (f is pd.NA) != (l is pd.NA) or (f is not pd.NA and l is not pd.NA and f != l):
+                changed += 1
+                if f is not pd.NA and l is not pd.NA:
+                    deltas.append(abs(int(l) - int(f)))
+        expect[run] = (writes, keys, rewritten, changed, sum(deltas) / len(deltas) if deltas else None)
+    got = {r.run_id: (r.writes, r["keys"], r.rewritten_keys, r.changed_keys, r.mean_abs_change)
+           for r in price_reports.run_replay_report(spark, base).collect()}
+    assert got.keys() == expect.keys()
+    for k in expect:
+        assert got[k][:4] == expect[k][:4], k
+        assert (got[k][4] is None and expect[k][4] is None) or got[k][4] == pytest.approx(expect[k][4])
+
+
+def test_monthly_drift(spark):
+    import datetime as dt
+    from truthgauge.plans import reviews
+    # Made-up reviews for the test.
+    rows = [(1, "m", "4/5", dt.datetime(2025, 1, 3)), (2, "m", "2", dt.datetime(2025, 1, 9)),
+            (3, "m", "great", dt.datetime(2025, 2, 1)), (4, "m", "5", dt.datetime(2025, 3, 1)),
+            (5, "n", "1", dt.datetime(2025, 3, 1))]
+    df = spark.createDataFrame(rows, "review_id bigint, model string, ratings string, inserted_at timestamp")
+    out = {(r.model, r.month): r for r in reviews.monthly_drift(df).collect()}
+    assert out[("m", "2025-01")].avg_rating == 3.0 and out[("m", "2025-01")].change is None
+    assert ("m", "2025-02") not in out and out[("m", "2025-03")].change == 2.0
+    assert out[("n", "2025-03")].rated == 1

@@ -185,7 +185,7 @@ def test_run_quality_stream_survives_restart_and_many_batches(spark, data_dir):
     for k, part in enumerate(parts[3:], start=3):
         part.to_parquet(os.path.join(incoming, f"part-{k}.parquet"))
     run()
-    got = streams.scorecards(store.read("run_counts"))
+    got = streams.scorecards(streams.quality_counts(spark, store))
     expect = prices.run_quality(prices.stored_prices(read_table(spark, base, "price_writes")))
     assert not diff(_rows(got), _rows(expect))
-    assert store.read("run_counts").agg(F.max("epoch")).collect()[0][0] >= 5
+    assert store.read("quality_commits").count() >= 6

@@ -171,3 +171,59 @@ def test_ks_pvalue_against_simulation():
     ds = np.array(ds)
     for d in (0.2, 0.3, 0.4):
         assert ks_pvalue(n, d) == pytest.approx((ds >= d).mean(), abs=0.025)
+
+
+def _swilk_python(x):
+    """Royston's AS R94 written out in plain Python, for comparison."""
+    nd = statistics.NormalDist()
+    x = sorted(x)
+    n = len(x)
+    if n == 3:
+        a = [-math.sqrt(0.5), 0.0, math.sqrt(0.5)]
+    else:
+        m = [nd.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
+        s = sum(v * v for v in m)
+        u = 1 / math.sqrt(n)
+
+        def poly(c, z):
+            return sum(ci * z ** k for k, ci in enumerate(c))
+        an = m[-1] / math.sqrt(s) + poly(dist.SW_C1, u)
+        if n > 5:
+            an1 = m[-2] / math.sqrt(s) + poly(dist.SW_C2, u)
+            phi = (s - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+            a = [-an, -an1] + [v / math.sqrt(phi) for v in m[2:-2]] + [an1, an]
+        else:
+            phi = (s - 2 * m[-1] ** 2) / (1 - 2 * an ** 2)
+            a = [-an] + [v / math.sqrt(phi) for v in m[1:-1]] + [an]
+    mean = sum(x) / n
+    w = sum(ai * xi for ai, xi in zip(a, x)) ** 2 / sum((xi - mean) ** 2 for xi in x)
+    w = min(w, 1.0)
+    if n == 3:
+        p = max(0.0, 6 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75))))
+        return w, p
+    y = math.log(1 - w)
+    if n <= 11:
+        gamma = -2.273 + 0.459 * n
+        if y >= gamma:
+            return w, 1e-99
+        y = -math.log(gamma - y)
+        mu = sum(c * n ** k for k, c in enumerate(dist.SW_MU_SMALL))
+        sigma = math.exp(sum(c * n ** k for k, c in enumerate(dist.SW_SIGMA_SMALL)))
+    else:
+        ln = math.log(n)
+        mu = sum(c * ln ** k for k, c in enumerate(dist.SW_MU_LARGE))
+        sigma = math.exp(sum(c * ln ** k for k, c in enumerate(dist.SW_SIGMA_LARGE)))
+    return w, 1 - nd.cdf((y - mu) / sigma)
+
+
+def test_shapiro_wilk_matches_plain_python(spark):
+    rng = np.random.default_rng(11)
+    samples = {f"g{n}": list(rng.gamma(2.0, 3.0, n).round(4)) for n in
+               [3, 4, 5, 6, 7, 11, 12, 20, 50, 200, 1000]}
+    rows = [(g, float(v)) for g, vals in samples.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in dist.shapiro_wilk(df, "x", ["g"]).collect()}
+    for g, vals in samples.items():
+        w, p = _swilk_python(vals)
+        assert got[g].w == pytest.approx(w, rel=1e-9), g
+        assert got[g].p_value == pytest.approx(p, rel=1e-6, abs=1e-12), g

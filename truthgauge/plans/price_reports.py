@@ -150,6 +150,10 @@ def approx_distinct_runs(spark: SparkSession, base: str) -> DataFrame:
     return P.distinct_runs(_stored(spark, base))
 
 
+def run_replay_report(spark: SparkSession, base: str) -> DataFrame:
+    return P.replay_churn(_writes(spark, base))
+
+
 # ---------------------------------------------------------------- error distributions
 
 def _errors(spark: SparkSession, base: str) -> DataFrame:

@@ -441,3 +441,29 @@ def distinct_runs(stored: DataFrame, rsd: float = 0.01) -> DataFrame:
     g = stored.groupBy("model").agg(F.approx_count_distinct("run_id", rsd).alias("runs"),
                                     F.count(F.lit(1)).alias("rows"))
     return g.select("model", F.col("runs").cast("bigint"), F.col("rows").cast("bigint"))
+
+
+def replay_churn(writes: DataFrame) -> DataFrame:
+    """Per run: how much replayed writes changed the stored prices.
+
+    writes: distinct write ids of the run; keys: distinct (area, month) keys;
+    rewritten_keys: keys written more than once; changed_keys: keys whose first
+    and latest writes carry different prices (NULL counts as a value);
+    mean_abs_change: mean |latest - first| price over keys where both are non-NULL
+    and differ. First and latest are by (inserted_at, write_id); each key is
+    reduced map-side, so a run that rewrites a key millions of times is cheap.
+    """
+    w = writes.select("run_id", "area", "month", "write_id", "inserted_at", "price_usd")
+    per_key = w.groupBy(*PRICE_KEY).agg(
+        F.count_distinct("write_id").alias("_writes"),
+        F.min(F.struct("inserted_at", "write_id", "price_usd")).alias("_first"),
+        F.max(F.struct("inserted_at", "write_id", "price_usd")).alias("_last"))
+    first, last = F.col("_first.price_usd"), F.col("_last.price_usd")
+    changed = ~first.eqNullSafe(last)
+    delta = F.when(changed & first.isNotNull() & last.isNotNull(), F.abs(last - first).cast("double"))
+    g = per_key.groupBy("run_id").agg(
+        F.sum("_writes").alias("writes"), F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("_writes") > 1).alias("rewritten_keys"),
+        F.count_if(changed).alias("changed_keys"), F.avg(delta).alias("mean_abs_change"))
+    return g.select("run_id", *[F.col(c).cast("bigint") for c in ("writes", "keys", "rewritten_keys",
+                                                                  "changed_keys")], "mean_abs_change")

@@ -193,6 +193,16 @@ def drift(reviews: DataFrame, width: int = 5) -> DataFrame:
     return trailing_mean(pos, "run_avg", "_pos", width, "drift_avg").select("run_id", "run_avg", "drift_avg")
 
 
+def monthly_drift(reviews: DataFrame) -> DataFrame:
+    """Per model and insert month ('YYYY-MM', UTC): mean rating, rated reviews and
+    the change of the mean from the model's previous month with ratings."""
+    r = _rated(reviews).withColumn("month", F.date_format("inserted_at", "yyyy-MM"))
+    g = r.groupBy("model", "month").agg(F.avg("rating").alias("avg_rating"),
+                                        F.count(F.lit(1)).cast("bigint").alias("rated"))
+    prev = F.lag("avg_rating").over(Window.partitionBy("model").orderBy("month"))
+    return g.withColumn("change", F.col("avg_rating") - prev)
+
+
 # ---------------------------------------------------------------- over a table folder
 
 def _reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -271,6 +281,10 @@ def run_drift(spark: SparkSession, base: str) -> DataFrame:
     return drift(_reviews(spark, base))
 
 
+def model_drift_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_drift(_reviews(spark, base))
+
+
 def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
     r = _rated(_reviews(spark, base)).select("rating")
     return dist.histogram(r, "rating", [], bins=10)

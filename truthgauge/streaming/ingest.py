@@ -9,28 +9,20 @@ is replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-import sys
 import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.rounding import half_up
 
-from ..operators.keys import latest_per_key
+from ..operators.keys import join_null_safe, latest_per_key, materialize
 from ..plans import generation as G
 from ..plans import prices as P
 from ..plans import reviews as R
 from ..session import ensure_checkpoint_dir, store_dir
 from ..sources.tables import SnapshotStore, _fs, read_table, table_path
 
-# The keyed-state function runs on executors; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PRICE_ORDER = ["inserted_at", "_src", "_id1", "_id2"]
 STATE_COLUMNS = ["run_id", "area", "month", "model", "price_usd", "source_used", "inserted_at"]
 
@@ -138,74 +130,35 @@ def stream_review_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- run quality
 
-WRITE_STATE = T.StructType([
-    T.StructField("ts", T.LongType()), T.StructField("write_id", T.LongType()),
-    T.StructField("model", T.StringType()), T.StructField("price_usd", T.LongType()),
-])
+QUALITY_BUCKETS = 64
 
-QUALITY_DELTA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("area", T.StringType()), T.StructField("sign", T.LongType()),
-    T.StructField("price_usd", T.LongType()),
-])
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
 
-def _latest_write_deltas(key, batches, state):
-    """Keep the latest write of one (run_id, area, month) key in state.
 
-    When a batch brings a later write, emit the retraction of the previous one
-    (sign -1) and the new one (sign +1); copies and late writes emit nothing.
-    """
-    run_id, area, _month = key
-    best = state.get if state.exists else None
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        order = pd.DataFrame({"ts": pdf["ts"].values, "wid": pdf["write_id"].values}).sort_values(["ts", "wid"])
-        top = int(order.index[-1])
-        cand = (int(order["ts"].iloc[-1]), int(order["wid"].iloc[-1]), pdf["model"].iloc[top],
-                None if pd.isna(pdf["price_usd"].iloc[top]) else int(pdf["price_usd"].iloc[top]))
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-            if not changed:
-                previous = best
-            best = cand
-            changed = True
-    if not changed:
-        return
-    rows = []
-    if previous is not None:
-        rows.append((run_id, previous[2], area, -1, previous[3]))
-    rows.append((run_id, best[2], area, 1, best[3]))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["run_id", "model", "area", "sign", "price_usd"]).astype(
-        {"sign": "int64", "price_usd": "Int64"})
-
-
-def _merge_counts(store: SnapshotStore, deltas: DataFrame, epoch: int) -> None:
-    """Add signed deltas to the stored per-(run_id, model, area) counts.
-
-    The new version records the epoch that produced it, in the same write, so a
-    micro-batch replayed after a failure is recognised and skipped.
-    """
-    if store.exists("run_counts"):
-        done = store.read("run_counts").agg(F.max("epoch")).collect()[0][0]
-        if done is not None and done >= epoch:
-            return
+def _committed(spark: SparkSession, store: SnapshotStore, df: DataFrame) -> DataFrame:
+    """Rows of committed micro-batch attempts only (a failed attempt's rows are ignored)."""
+    commits = store.read("quality_commits") if store.exists("quality_commits") else None
+    if commits is None:
+        return df.limit(0)
+    return df.join(F.broadcast(commits), ["epoch", "attempt"], "left_semi")
+
+
+def quality_counts(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+    """Current per-(run_id, model, area) counts: the sum of all committed deltas."""
+    deltas = _committed(spark, store, spark.read.parquet(f"{store.root}/quality_deltas"))
     p = F.col("price_usd")
     sign = F.col("sign")
-    d = deltas.groupBy("run_id", "model", "area").agg(
+    g = deltas.groupBy("run_id", "model", "area").agg(
         F.sum(sign).alias("total_records"),
         F.sum(F.when(p.isNull(), sign).otherwise(0)).alias("null_prices"),
         F.sum(F.when((p < P.LOW_PRICE) | (p > P.HIGH_PRICE), sign).otherwise(0)).alias("out_of_range"),
         F.sum(F.when(p.between(P.LOW_PRICE, P.HIGH_PRICE), sign).otherwise(0)).alias("valid_records"))
-    counts = ["total_records", "null_prices", "out_of_range", "valid_records"]
-    if store.exists("run_counts"):
-        d = store.read("run_counts").drop("epoch").unionByName(d).groupBy("run_id", "model", "area") \
-                 .agg(*[F.sum(c).alias(c) for c in counts])
-    store.write("run_counts", d.filter(F.col("total_records") > 0)
-                .select("run_id", "model", "area", *[F.col(c).cast("bigint") for c in counts],
-                        F.lit(epoch).cast("bigint").alias("epoch")))
+    return g.filter(F.col("total_records") > 0).select(
+        "run_id", "model", "area",
+        *[F.col(c).cast("bigint") for c in ("total_records", "null_prices", "out_of_range", "valid_records")])
 
 
 def scorecards(counts: DataFrame) -> DataFrame:
@@ -216,32 +169,64 @@ def scorecards(counts: DataFrame) -> DataFrame:
 
 
 def run_quality_monitor(spark: SparkSession, writes: DataFrame, store: SnapshotStore,
-                        checkpoint: str) -> None:
+                        checkpoint: str, buckets: int = QUALITY_BUCKETS) -> None:
     """Maintain the run quality scorecard over a stream of price writes.
 
-    The latest write of every (run_id, area, month) lives in Spark's state store
-    (checkpointed with the stream). A write that replaces a key retracts the old
-    row's counts from its group and adds the new ones, so a key that changes
-    model moves to the new group; re-delivered and late rows change nothing.
-    Each micro-batch adds its deltas to the stored counts.
+    Per micro-batch, all on the JVM and in proportion to the batch:
+
+    * the batch's latest write per (run_id, area, month) is compared with the
+      key's previous winner, read from an append-only log of winners partitioned
+      by a hash bucket of run_id (only the touched buckets are scanned);
+    * a later write retracts the previous winner's counts (sign -1) from its
+      (run_id, model, area) group and adds its own (sign +1), so a key that
+      changes model moves group; copies and late writes change nothing;
+    * new winners and signed deltas are appended, then the attempt is committed
+      with a marker. Readers ignore uncommitted attempts and a replayed epoch that
+      was committed is skipped, so every write counts exactly once.
     """
-    keyed = writes.select(*P.PRICE_KEY, "model", "price_usd", F.unix_micros("inserted_at").alias("ts"),
-                          "write_id")
-    deltas = keyed.groupBy(*P.PRICE_KEY).applyInPandasWithState(
-        _latest_write_deltas, QUALITY_DELTA, WRITE_STATE, "append", GroupStateTimeout.NoTimeout)
+    winners_dir = f"{store.root}/write_winners"
+    deltas_dir = f"{store.root}/quality_deltas"
+    cols = [*P.PRICE_KEY, "model", "price_usd", "inserted_at", "write_id"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _merge_counts(store, batch, epoch)
-
-    query = (deltas.writeStream.outputMode("append").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+        if store.exists("quality_commits") and \
+                store.read("quality_commits").filter(F.col("epoch") == epoch).count() > 0:
+            return
+        attempt = uuid.uuid4().hex
+        bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
+        latest = materialize(latest_per_key(batch.select(*cols), P.PRICE_KEY, ["inserted_at", "write_id"])
+                             .withColumn("bucket", bucket))
+        if _exists(spark, winners_dir):
+            touched = [r[0] for r in latest.select("bucket").distinct().collect()]
+            log = _committed(spark, store, spark.read.parquet(winners_dir)).filter(F.col("bucket").isin(touched))
+            log = join_null_safe(log, latest.select(*P.PRICE_KEY), P.PRICE_KEY, "left_semi")
+            prev = latest_per_key(log.select(*cols), P.PRICE_KEY, ["inserted_at", "write_id"]) \
+                .select(*P.PRICE_KEY, *[F.col(c).alias("prev_" + c) for c in cols if c not in P.PRICE_KEY])
+            both = join_null_safe(latest, prev, P.PRICE_KEY, "left")
+        else:
+            both = latest
+            for c in cols:
+                if c not in P.PRICE_KEY:
+                    both = both.withColumn("prev_" + c, F.lit(None).cast(latest.schema[c].dataType))
+        newer = both.filter(F.col("prev_inserted_at").isNull()
+                            | (F.struct("inserted_at", "write_id") > F.struct("prev_inserted_at", "prev_write_id")))
+        newer = materialize(newer)
+        tag = [F.lit(epoch).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")]
+        added = newer.select("run_id", "model", "area", F.lit(1).cast("bigint").alias("sign"), "price_usd", *tag)
+        retracted = newer.filter(F.col("prev_inserted_at").isNotNull()).select(
+            "run_id", F.col("prev_model").alias("model"), "area", F.lit(-1).cast("bigint").alias("sign"),
+            F.col("prev_price_usd").alias("price_usd"), *tag)
+        added.unionByName(retracted).write.mode("append").parquet(deltas_dir)
+        newer.select(*cols, "bucket", *tag).write.mode("append").partitionBy("bucket").parquet(winners_dir)
+        store.append("quality_commits", spark.createDataFrame([(epoch, attempt)], "epoch bigint, attempt string"))
+
+    run_to_end(writes, handle, checkpoint)
 
 
 def stream_run_quality(spark: SparkSession, base: str) -> DataFrame:
     store, checkpoint = _paths(spark, "stream-quality")
     run_quality_monitor(spark, read_stream(spark, base, "price_writes"), store, checkpoint)
-    return scorecards(store.read("run_counts"))
+    return scorecards(quality_counts(spark, store))
 
 
 # ---------------------------------------------------------------- daily ratings
