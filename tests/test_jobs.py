@@ -189,3 +189,40 @@ def test_run_quality_stream_survives_restart_and_many_batches(spark, data_dir):
     expect = prices.run_quality(prices.stored_prices(read_table(spark, base, "price_writes")))
     assert not diff(_rows(got), _rows(expect))
     assert store.read("quality_commits").count() >= 6
+
+
+def test_create_tables_reports_conformance(spark, data_dir):
+    from truthgauge.plans import tables
+    out = {r.table: r for r in tables.create_tables(spark, os.path.join(data_dir, "odd")).collect()}
+    assert set(out) == {"price_writes", "actual_prices", "generated_reviews", "quality_audit"}
+    assert all(r.version is not None for r in out.values())
+    assert out["price_writes"].missing_columns == "" and out["price_writes"].delivered_rows > 0
+
+
+def test_review_evaluation_job_stores_reports(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    store = _store(spark)
+    profile = jobs.review_evaluation_job(spark, base, store=store)
+    assert not diff(_rows(profile), _rows(reviews.review_model_report(spark, base)))
+    for name in ("clean_ratings", "rating_outliers", "model_profile", "run_drift", "critic_validation"):
+        assert store.exists(name)
+
+
+def test_pivots(spark, data_dir):
+    from truthgauge.plans import price_reports
+    base = os.path.join(data_dir, "sf0.01")
+    trend = price_reports.kpi_quarterly_trend(spark, base).filter("model IS NOT NULL").toPandas()
+    piv = price_reports.quarterly_pivot(spark, base).toPandas()
+    models = sorted(trend.model.unique())
+    assert list(piv.columns) == ["yr", "qtr", *models, "avg_actual"]
+    expect = trend.groupby(["yr", "qtr", "model"]).avg_llm.mean().round(0)
+    for row in piv.itertuples(index=False):
+        for m in models:
+            v = row[piv.columns.get_loc(m)]
+            e = expect.get((row.yr, row.qtr, m))
+            assert (e is None and (v is None or v != v)) or v == pytest.approx(e)
+    seas = price_reports.seasonal_pivot(spark, base)
+    months = [c for c in seas.columns if c != "model"]
+    order = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+             "October", "November", "December"]
+    assert months == [m for m in order if m in months]
