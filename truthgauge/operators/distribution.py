@@ -25,6 +25,16 @@ def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return df.select(*by, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
 
 
+def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Group columns to work with: a constant one when there are none, so global
+    statistics take the same (broadcast equi-join) path as grouped ones.
+    Returns the frame, the working group columns and the columns to output."""
+    by = list(by)
+    if by:
+        return df, by, by
+    return df.withColumn("_all", F.lit(0)), ["_all"], []
+
+
 def _reused_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The non-NULL values, materialised because the operator reads them twice."""
     return materialize(_values(df, value, by))
@@ -47,20 +57,19 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 20)
 
     Columns: by..., bin, lower, upper, count, density.
     """
-    by = list(by)
+    df, by, keep = _grouped(df, by)
     vals = _reused_values(df, value, by)
     stats = _edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"),
                                          F.count(F.lit(1)).alias("_n")))
-    # A global histogram of no values has no bins.
-    stats = small_side(stats) if by else F.broadcast(stats.filter(F.col("_n") > 0))
-    binned = (join_null_safe(vals, stats, by) if by else vals.crossJoin(stats))
+    stats = small_side(stats)
+    binned = join_null_safe(vals, stats, by)
     counts = binned.groupBy(*by, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "_lo", "_hi", "_n",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = join_null_safe(grid, counts, by + ["bin"], "left")
     w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     lower = F.col("_lo") + F.col("bin") * w
-    return out.select(*by, F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
+    return out.select(*keep, F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
                       (lower + w).alias("upper"),
                       F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                       (F.coalesce(F.col("count"), F.lit(0)) / (F.col("_n") * w)).alias("density"))
@@ -100,7 +109,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
 
     Columns: by..., n, q1, median, q3, whisker_low, whisker_high, outliers.
     """
-    by = list(by)
+    df, by, keep = _grouped(df, by)
     vals = _reused_values(df, value, by)
     q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
                               F.percentile("_x", [0.25, 0.5, 0.75]).alias("_q"))
@@ -109,16 +118,15 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn("_uf", F.col("q3") + F.lit(k) * iqr)
     q = materialize(q)
-    qb = bounded(q) if by else F.broadcast(q)
-    joined = join_null_safe(vals, qb.select(*by, "_lf", "_uf"), by) if by else vals.crossJoin(qb.select("_lf", "_uf"))
+    joined = join_null_safe(vals, bounded(q.select(*by, "_lf", "_uf")), by)
     inside_lo = F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))
     inside_hi = F.when(F.col("_x") <= F.col("_uf"), F.col("_x"))
     outside = (F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))
     wh = joined.groupBy(*by).agg(F.min(inside_lo).alias("whisker_low"),
                                  F.max(inside_hi).alias("whisker_high"),
                                  F.count_if(outside).alias("outliers"))
-    out = join_null_safe(q, wh, by) if by else q.crossJoin(wh)
-    return out.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+    out = join_null_safe(q, wh, by)
+    return out.select(*keep, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                       F.col("outliers").cast("bigint").alias("outliers"))
 
 
