@@ -226,3 +226,22 @@ def test_pivots(spark, data_dir):
     order = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
              "October", "November", "December"]
     assert months == [m for m in order if m in months]
+
+
+def test_price_reply_ingest_is_exactly_once(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    store = _store(spark)
+    responses = read_table(spark, base, "price_responses")
+    requests = read_table(spark, base, "price_requests")
+    jobs.ingest_price_replies(store, responses, requests)
+    writes_once = store.read("price_writes").count()
+    replies_once = store.read("price_replies").count()
+    prices_once = _rows(store.read("prices"))
+    jobs.ingest_price_replies(store, responses, requests)
+    assert store.read("price_writes").count() == writes_once
+    assert store.read("price_replies").count() == replies_once
+    assert not diff(prices_once, _rows(store.read("prices")))
+    ok = generation.ingest_price_responses(spark, base).filter("status = 'ok'").count()
+    assert writes_once == ok
+    ids = store.read("price_writes").select("write_id").distinct().count()
+    assert ids == writes_once

@@ -50,25 +50,28 @@ def upsert_prices(spark: SparkSession, base: str) -> DataFrame:
     return store.read("prices")
 
 
+def _unseen(store: SnapshotStore, table: str, rows: DataFrame, key: str = "response_id") -> DataFrame:
+    """Rows whose ``key`` is not yet in ``table`` (all rows when it does not exist)."""
+    if not store.exists(table):
+        return rows
+    seen = store.read(table).select(key).filter(F.col(key).isNotNull()).distinct()
+    return rows.join(seen, key, "left_anti")
+
+
 def ingest_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Parse replies, keep unparsed ones with their status, append the 'ok' rows to
-    the write log with new write ids and merge them into the stored prices.
+    """Parse replies, keep every reply with its status in 'price_replies', append
+    the 'ok' rows to the write log with new write ids and merge them into the
+    stored prices.
 
-    Response ids already in the log are skipped, so a restarted job ingests each
-    reply once. Returns the parsed rows.
+    Each append skips the response ids its own table already holds, so a job
+    restarted after a failure at any step ingests each reply exactly once.
+    Returns the parsed rows of this run.
     """
-    rows = G.price_reply_rows(responses, requests)
-    if store.exists("price_writes"):
-        log_df = store.read("price_writes")
-        if "response_id" in log_df.columns:
-            seen = log_df.select("response_id").filter(F.col("response_id").isNotNull()).distinct()
-            rows = rows.join(seen, "response_id", "left_anti")
-        start = G.max_id(log_df, "write_id")
-    else:
-        start = F.lit(0)
-    store.append("price_replies", rows)
-    new_writes = G.to_price_writes(store.read("price_replies").join(
-        rows.select("response_id").distinct(), "response_id", "left_semi"), start + F.lit(1))
+    rows = materialize(G.price_reply_rows(responses, requests))
+    store.append("price_replies", _unseen(store, "price_replies", rows))
+    fresh = _unseen(store, "price_writes", rows)
+    start = G.max_id(store.read("price_writes"), "write_id") if store.exists("price_writes") else F.lit(0)
+    new_writes = materialize(G.to_price_writes(fresh, start + F.lit(1)))
     store.append("price_writes", new_writes)
     merge_prices(store, new_writes.drop("response_id", "position"))
     return rows
@@ -151,21 +154,18 @@ def review_evaluation_job(spark: SparkSession, base: str, store: SnapshotStore |
 
 
 def append_review_replies(store: SnapshotStore, responses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Append parseable review replies to the stored reviews with new surrogate ids;
-    replies already appended (by response id) are skipped; others are quarantined."""
-    if store.exists("review_ingest"):
-        done = store.read("review_ingest").select("response_id")
-        responses = responses.join(done, "response_id", "left_anti")
-        current = store.read("generated_reviews")
-    else:
-        current = reviews
-    rows = G.review_reply_rows(responses, G.max_id(current, "review_id"))
-    store.append("review_quarantine", G.quarantined_reviews(responses))
-    store.append("review_ingest", rows)
+    """Append parseable review replies to the stored reviews with new surrogate ids
+    and quarantine the others with their raw text. Replies already handled (by
+    response id, per table) are skipped, so a restarted job appends each once.
+    Returns the rows appended by this run."""
     if not store.exists("generated_reviews"):
         store.write("generated_reviews", reviews)
-    store.append("generated_reviews", store.read("review_ingest").join(
-        responses.select("response_id"), "response_id", "left_semi").drop("response_id"))
+    pending = _unseen(store, "review_ingest", responses)
+    store.append("review_quarantine", _unseen(store, "review_quarantine", G.quarantined_reviews(pending)))
+    current = store.read("generated_reviews")
+    rows = materialize(G.review_reply_rows(pending, G.max_id(current, "review_id")))
+    store.append("review_ingest", rows)
+    store.append("generated_reviews", rows.drop("response_id"))
     return rows
 
 

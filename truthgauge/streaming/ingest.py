@@ -114,7 +114,11 @@ def review_ingest(spark: SparkSession, replies: DataFrame, reviews: DataFrame,
             top = None
         if top is None:
             top = reviews.agg(F.coalesce(F.max("review_id"), F.lit(0))).collect()[0][0]
-        store.append("review_quarantine", G.quarantined_reviews(batch))
+        quarantine = G.quarantined_reviews(batch)
+        if store.exists("review_quarantine"):
+            quarantine = quarantine.join(store.read("review_quarantine").select("response_id"),
+                                         "response_id", "left_anti")
+        store.append("review_quarantine", quarantine)
         store.append("review_ingest", G.review_reply_rows(batch, F.lit(int(top))))
 
     run_to_end(replies, handle, checkpoint)
