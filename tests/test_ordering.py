@@ -3,7 +3,6 @@ windows across chunk boundaries and per-group positions of a hot group."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from truthgauge.operators.ordering import global_position, group_position, trailing_mean
 

@@ -1,7 +1,6 @@
 """Hand-worked cases for the text parsers (ratings, critic scores, months,
 prices and JSON replies)."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from truthgauge.functions.jsontext import strict_array_text, strict_object_text

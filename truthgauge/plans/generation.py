@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,7 +146,7 @@ def parse_price_replies(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per array element of each parseable reply (status 'ok'), one row with
     status 'empty' for an empty array and 'unparsed' for anything else.
 
-    Besides the contract columns the frame keeps ``_keys`` (the element's field
+    Besides the output columns the frame keeps ``_keys`` (the element's field
     names) for validation.
     """
     # Requests are narrow (id, model, time): broadcast them when their count allows,

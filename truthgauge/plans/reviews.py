@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ratings import clean_rating, scale_mismatch
 from ..functions.rounding import half_up
-from ..functions.text import WS_CLASS, strip_ws
+from ..functions.text import strip_ws
 from ..operators import distribution as dist
 from ..operators.ordering import global_position, trailing_mean
 from ..sources.tables import read_table
