@@ -27,7 +27,9 @@ def re(expr: str, scale: int) -> str:
 
 APE = "abs(a - p) / NULLIF(a, 0) * 100"
 
-UPSERT_PRICES = "WITH " + STORED + " SELECT * FROM stored"
+UPSERT_PRICES = "WITH " + STORED + """
+SELECT write_id, run_id, month, area, model, price_usd, source, source_used,
+       timezone('UTC', inserted_at) AS inserted_at FROM stored"""
 
 MATCH_ACTUALS = "WITH " + MATCHES + """
 SELECT run_id, area, month, model, price_usd, actual_price_usd FROM matches"""
@@ -264,12 +266,13 @@ FROM quality q LEFT JOIN ra USING (run_id)"""
 
 RECENT_AUDIT = f"""
 SELECT log_id, run_id, model, area, check_name, records_checked, records_failed,
-       {r('CAST(failure_rate AS DOUBLE) * 100', 2)} AS failure_pct, severity, logged_at
-FROM quality_audit ORDER BY logged_at DESC, log_id DESC LIMIT 50"""
+       {r('CAST(failure_rate AS DOUBLE) * 100', 2)} AS failure_pct, severity,
+       timezone('UTC', logged_at) AS logged_at
+FROM quality_audit ORDER BY quality_audit.logged_at DESC, log_id DESC LIMIT 50"""
 
 MIGRATE_AUDIT_TABLE = """
 SELECT log_id, CAST(run_id AS VARCHAR) AS run_id, model AS version, area, check_name, records_checked,
-       records_failed, failure_rate, severity, logged_at FROM quality_audit"""
+       records_failed, failure_rate, severity, timezone('UTC', logged_at) AS logged_at FROM quality_audit"""
 
 QUERIES = {
     "upsert_prices": UPSERT_PRICES,

@@ -44,7 +44,7 @@ SELECT model, avg(rating) AS avg_rating, count(rating) AS rated FROM rated
 WHERE rating IS NOT NULL GROUP BY model"""
 
 DAILY_AVERAGE_RATING = "WITH " + RATED + """
-SELECT CAST(inserted_at AS DATE) AS day, avg(rating) AS avg_rating, count(rating) AS rated
+SELECT CAST(timezone('UTC', inserted_at) AS DATE) AS day, avg(rating) AS avg_rating, count(rating) AS rated
 FROM rated GROUP BY ALL"""
 
 RATING_VARIANCE = "WITH " + RATED + """
@@ -80,16 +80,16 @@ FROM generated_reviews WHERE review_text IS NOT NULL"""
 TITLE_KEY = "lower(regexp_replace(movie_title, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g'))"
 
 TITLE_REVIEWS = "WITH " + RATED + f"""
-SELECT review_id, model, movie_title, rating, inserted_at FROM rated
+SELECT review_id, model, movie_title, rating, timezone('UTC', inserted_at) AS inserted_at FROM rated
 WHERE {TITLE_KEY} = 'the silent harbor'"""
 
 REVIEW_ORDER_INDEX = """
 SELECT review_id, row_number() OVER (ORDER BY inserted_at, review_id) - 1 AS position FROM generated_reviews"""
 
 RATING_MOVING_AVERAGE = "WITH " + RATED + """
-SELECT review_id, inserted_at, rating,
+SELECT review_id, timezone('UTC', inserted_at) AS inserted_at, rating,
        CASE WHEN count(rating) OVER w = 5 THEN avg(rating) OVER w END AS moving_avg
-FROM rated WINDOW w AS (ORDER BY inserted_at, review_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+FROM rated WINDOW w AS (ORDER BY rated.inserted_at, review_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
 
 RUN_DRIFT = "WITH " + RATED + """,
 runs AS (SELECT run_id, avg(rating) AS run_avg FROM rated WHERE rating IS NOT NULL GROUP BY run_id)
