@@ -28,7 +28,8 @@ def reports() -> dict:
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue
             code = getattr(fn, "__code__", None)
-            if code is not None and code.co_varnames[:2] == ("spark", "base"):
+            required = code.co_argcount - len(fn.__defaults__ or ()) if code is not None else -1
+            if required == 2 and code.co_varnames[:2] == ("spark", "base"):
                 found[name] = fn
     found.update(JOBS)
     return dict(sorted(found.items()))

@@ -52,17 +52,17 @@ def out_of_scale(reviews: DataFrame, lo: float = SCALE_LO, hi: float = SCALE_HI)
 
 
 def iqr_outliers(reviews: DataFrame, k: float = 1.5) -> DataFrame:
-    """Reviews outside the quartile fences of all ratings (one global quartile
-    pass, whose one-row result is broadcast back)."""
-    r = with_rating(reviews).filter(F.col("rating").isNotNull()).withColumn("_all", F.lit(0))
-    q = r.groupBy("_all").agg(F.percentile("rating", [0.25, 0.75]).alias("_q")).select(
-        "_all", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    q = q.withColumn("lower_fence", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
-         .withColumn("upper_fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
-    # One row of fences, attached to every rating by a broadcast equi-join.
-    j = r.join(F.broadcast(q), "_all")
-    return j.filter((F.col("rating") < F.col("lower_fence")) | (F.col("rating") > F.col("upper_fence"))) \
-            .select("review_id", "model", "rating", "q1", "q3", "lower_fence", "upper_fence")
+    """Reviews outside the quartile fences of all ratings. The quartiles are one
+    global aggregate, used as scalar subqueries (computed once, then inlined)."""
+    r = with_rating(reviews).filter(F.col("rating").isNotNull())
+    q = r.agg(F.percentile("rating", [0.25, 0.75]).alias("_q"))
+    q1 = q.select(F.col("_q")[0]).scalar()
+    q3 = q.select(F.col("_q")[1]).scalar()
+    lower = q1 - F.lit(k) * (q3 - q1)
+    upper = q3 + F.lit(k) * (q3 - q1)
+    return r.filter((F.col("rating") < lower) | (F.col("rating") > upper)) \
+            .select("review_id", "model", "rating", q1.alias("q1"), q3.alias("q3"),
+                    lower.alias("lower_fence"), upper.alias("upper_fence"))
 
 
 def classified(reviews: DataFrame) -> DataFrame:
