@@ -233,3 +233,15 @@ def test_profile_actuals_matches_pandas(spark, data_dir):
         assert g.unreadable == s.notna().sum() - len(readable)
         assert g.min_price == (readable.min() if len(readable) else None)
         assert g.out_of_range == ((readable < 100_000) | (readable > 5_000_000)).sum()
+
+
+def test_prompt_templates(spark):
+    import datetime as dt
+    # Made-up request and title for the test.
+    req = spark.createDataFrame([(1, "m", "CA", 2020, dt.datetime(2026, 7, 3))],
+                                "request_id bigint, model string, area string, year bigint, requested_at timestamp")
+    p = generation.price_prompt_rows(req, "100% sure: {area} {first}..{last}").collect()[0].prompt
+    assert p == "100% sure: CA 2020-01..2020-12"
+    movies = spark.createDataFrame([("Glass Orchard",)], "movie_title string")
+    r = generation.review_prompt_rows(movies, ["m"], 2, "Review {title} (seed {seed})").collect()
+    assert all(x.prompt == f"Review Glass Orchard (seed {x.seed})" for x in r) and len(r) == 2

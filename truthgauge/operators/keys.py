@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a side may have to be broadcast to every executor (about
+# 20 MB for the narrow sides broadcast here); the session setting
+# truthgauge.broadcast.maxRows overrides it.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,13 +31,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
                          ).select(*df.columns)
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The row count is checked first, so ``df`` must be cheap to count: a stored
     table (a metadata-only count) or a materialised frame. Above the bound the
     frame is returned unmarked and Spark joins it by shuffle.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("truthgauge.broadcast.maxRows", str(BROADCAST_MAX_ROWS)))
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -54,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Materialise a derived frame that should be small (one row per group) and
     broadcast it when its row count is within ``max_rows``."""
     return bounded(materialize(df), max_rows)

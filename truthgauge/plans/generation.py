@@ -66,23 +66,24 @@ def normalize_price_batch(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prompts
 
-def price_prompt_rows(requests: DataFrame) -> DataFrame:
+def price_prompt_rows(requests: DataFrame, template: str = PRICE_PROMPT) -> DataFrame:
     """One prompt per request covering January of the requested year up to December,
-    or up to the request's month in the request's own year; none for later years."""
+    or up to the request's month in the request's own year; none for later years.
+    ``template`` names the fields {area}, {first} and {last}."""
     y = F.col("year")
     req_year = F.year("requested_at")
     first = F.when(y <= req_year, F.format_string("%04d-01", y))
     last = (F.when(y < req_year, F.format_string("%04d-12", y))
              .when(y == req_year, F.format_string("%04d-%02d", y, F.month("requested_at"))))
     prompt = F.when(first.isNotNull(), F.format_string(
-        PRICE_PROMPT.replace("{area}", "%1$s").replace("{first}", "%2$s").replace("{last}", "%3$s"),
+        template.replace("%", "%%").replace("{area}", "%1$s").replace("{first}", "%2$s").replace("{last}", "%3$s"),
         F.col("area"), first, last))
     return requests.select("request_id", "model", "area", first.alias("first_month"),
                            last.alias("last_month"), prompt.alias("prompt"))
 
 
 def review_prompt_rows(movies: DataFrame, models: Sequence[str] = DEFAULT_REVIEW_MODELS,
-                       n: int = REVIEWS_PER_TITLE) -> DataFrame:
+                       n: int = REVIEWS_PER_TITLE, template: str = REVIEW_PROMPT) -> DataFrame:
     """``n`` prompts per distinct catalogue title and model, each with a seed in
     1..999999 drawn from a hash of (title, model, position), so reruns repeat it."""
     titles = movies.select("movie_title").distinct()
@@ -90,7 +91,7 @@ def review_prompt_rows(movies: DataFrame, models: Sequence[str] = DEFAULT_REVIEW
                              F.explode(F.array(*[F.lit(m) for m in models])).alias("model")) \
                      .withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint"))))
     seed = (F.pmod(F.xxhash64("movie_title", "model", "position"), F.lit(MAX_SEED)) + 1).cast("bigint")
-    prompt = F.format_string(REVIEW_PROMPT.replace("{title}", "%1$s").replace("{seed}", "%2$d"),
+    prompt = F.format_string(template.replace("%", "%%").replace("{title}", "%1$s").replace("{seed}", "%2$d"),
                              F.col("movie_title"), F.col("seed"))
     return expanded.withColumn("seed", seed).withColumn("prompt", prompt)
 

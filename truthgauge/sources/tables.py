@@ -24,6 +24,20 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a table over JDBC (the user supplies the driver jar and properties).
+
+    With ``partition_column`` and its bounds the read is split into ``partitions``
+    parallel range queries instead of one connection reading everything.
+    """
+    if partition_column is not None:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions or 1, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
+
+
 def run_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Ad-hoc SQL over the registered tables and views, with named parameters."""
     return spark.sql(sql, args=args) if args else spark.sql(sql)
