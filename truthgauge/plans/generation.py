@@ -220,17 +220,24 @@ def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion of review replies
 
+def normalize_review_batch(df: DataFrame, default_model: str = "unknown_model") -> DataFrame:
+    """Review fields from a parsed reply object ``obj``: movie to the title (256
+    characters), review to the text, ratings kept as raw text, and the model cut to
+    64 characters (``default_model`` when it is missing). Any incoming id is dropped."""
+    obj = F.col("obj")
+    model = F.coalesce(F.col("model"), F.lit(default_model)) if "model" in df.columns else F.lit(default_model)
+    out = df.withColumn("model", clip(model, 64)) \
+            .withColumn("movie_title", clip(obj["movie"], 256)) \
+            .withColumn("ratings", obj["ratings"]).withColumn("review_text", obj["review"])
+    return out.drop("obj", "review_id")
+
+
 def parse_review_replies(responses: DataFrame) -> DataFrame:
     """Replies with their JSON object parsed; ``_ok`` is false for replies without one."""
     text = strict_object_text(F.col("body"))
-    obj = parse_strict(text, REVIEW_OBJECT)
-    return responses.select(
-        "response_id", "run_id", "received_at", "body",
-        text.isNotNull().alias("_ok"),
-        clip(F.col("model"), 64).alias("model"),
-        clip(obj["movie"], 256).alias("movie_title"),
-        obj["ratings"].alias("ratings"),
-        obj["review"].alias("review_text"))
+    parsed = responses.select("response_id", "run_id", "received_at", "body", "model",
+                              text.isNotNull().alias("_ok"), parse_strict(text, REVIEW_OBJECT).alias("obj"))
+    return normalize_review_batch(parsed)
 
 
 def review_reply_rows(responses: DataFrame, current_max_id: int | F.Column) -> DataFrame:

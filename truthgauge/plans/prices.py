@@ -268,14 +268,20 @@ def slice_monthly(monthly: DataFrame, area: str, model: str, year: str) -> DataF
                           & F.col("month").startswith(F.lit(year)))
 
 
+def monthly_average(stored: DataFrame) -> DataFrame:
+    """Mean of the non-NULL prices per (model, area, month), over all runs; rows with
+    NULL model or area are left out."""
+    return stored.filter(F.col("model").isNotNull() & F.col("area").isNotNull()) \
+                 .groupBy("model", "area", "month").agg(F.avg(_p()).alias("avg_price"))
+
+
 def price_errors(stored: DataFrame, actual: DataFrame) -> DataFrame:
     """Per (model, area, month): mean generated price over all runs against the
     actual price, with signed (predicted - actual), absolute and percentage errors.
 
     Prices are averaged before the join, so the join sees one row per month.
     """
-    avg = stored.filter(F.col("model").isNotNull() & F.col("area").isNotNull()) \
-                .groupBy("model", "area", "month").agg(F.avg(_p()).alias("avg_price"))
+    avg = monthly_average(stored)
     act = bounded(actual.select("area", "month", _a().alias("actual_price_usd")))
     j = avg.join(act, ["area", "month"], "inner")
     err = F.col("avg_price") - F.col("actual_price_usd")
