@@ -47,8 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there; that setting is always respected.
-    Only when it is unset (local runs, tests) a folder is chosen: ``fallback``
-    or a fresh temporary folder on this machine.
+    Only when it is unset a folder is chosen: ``fallback``, or for a local-mode
+    session a fresh temporary folder on this machine. A cluster session without
+    the setting is an error, since executors cannot share a local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
@@ -57,6 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if fallback is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     path = fallback or tempfile.mkdtemp(prefix="truthgauge-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
