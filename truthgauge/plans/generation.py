@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from ..functions.jsontext import parse_strict, strict_array_text, strict_object_text
 from ..functions.months import is_year_month
 from ..functions.text import clip, integral_price
-from ..operators.keys import bounded
 from ..operators.ordering import global_position
 from ..schemas import PRICE_ELEMENT, REVIEW_OBJECT
 from ..sources.tables import read_table
@@ -150,9 +149,9 @@ def parse_price_replies(responses: DataFrame, requests: DataFrame) -> DataFrame:
     Besides the output columns the frame keeps ``_keys`` (the element's field
     names) for validation.
     """
-    # Requests are narrow (id, model, time): broadcast them when their count allows,
-    # so the reply bodies are never shuffled for the join.
-    req = bounded(requests.select("request_id", "model", "requested_at"))
+    # Requests are narrow (id, model, time): the planner broadcasts them while their
+    # size is under the broadcast threshold, so the reply bodies are not shuffled.
+    req = requests.select("request_id", "model", "requested_at")
     joined = responses.join(req, "request_id", "inner")
     text = strict_array_text(F.col("body"))
     parsed = joined.withColumn("_arr", parse_strict(text, "array<string>"))
@@ -200,7 +199,7 @@ def to_price_writes(rows: DataFrame, next_write_id: int | F.Column) -> DataFrame
 def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Every parsed element classified by its first validation failure, or 'valid'."""
     rows = parse_price_replies(responses, requests).filter(F.col("status") == "ok")
-    window = bounded(price_prompt_rows(requests).select("request_id", "first_month", "last_month"))
+    window = price_prompt_rows(requests).select("request_id", "first_month", "last_month")
     j = rows.join(window, "request_id", "left")
     keys = F.col("_keys")
     missing = (keys.isNull() | ~F.array_contains(keys, "area") | ~F.array_contains(keys, "month")

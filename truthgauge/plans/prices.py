@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import half_even, half_up
-from ..operators.keys import bounded, join_null_safe, latest_per_key, materialize
+from ..operators.keys import join_null_safe, latest_per_key, materialize
 
 PRICE_KEY = ["run_id", "area", "month"]
 LOW_PRICE = 100_000
@@ -71,11 +71,14 @@ def stored_prices(writes: DataFrame, columns: list[str] | None = None) -> DataFr
 def match_prices(stored: DataFrame, actual: DataFrame) -> DataFrame:
     """Stored prices inner-joined to actual prices on exactly equal area and month.
 
-    The actuals are one row per (month, area), a few hundred per region, so they
-    are broadcast after a size check and the stored side is never shuffled for
-    the join. Columns: run_id, area, month, model, price_usd, actual_price_usd.
+    The actuals are one row per (month, area), a few hundred per region: Spark's
+    planner broadcasts them when their size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution converts at
+    run time), so the stored side is not shuffled for the join; a larger table
+    falls back to a sort-merge join. Columns: run_id, area, month, model,
+    price_usd, actual_price_usd.
     """
-    act = bounded(actual.select("area", "month", "actual_price_usd"))
+    act = actual.select("area", "month", "actual_price_usd")
     return stored.select("run_id", "area", "month", "model", "price_usd") \
                  .join(act, ["area", "month"], "inner") \
                  .select("run_id", "area", "month", "model", "price_usd", "actual_price_usd")
@@ -282,7 +285,7 @@ def price_errors(stored: DataFrame, actual: DataFrame) -> DataFrame:
     Prices are averaged before the join, so the join sees one row per month.
     """
     avg = monthly_average(stored)
-    act = bounded(actual.select("area", "month", _a().alias("actual_price_usd")))
+    act = actual.select("area", "month", _a().alias("actual_price_usd"))
     j = avg.join(act, ["area", "month"], "inner")
     err = F.col("avg_price") - F.col("actual_price_usd")
     return j.select("model", "area", "month",
