@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratings import clean_rating, critic_score_float, critic_score_rescaled, critic_score_text
-from ..operators.keys import small_side
 from ..operators.ordering import group_position
 from ..sources.tables import read_table
 from .reviews import title_key, with_rating
@@ -62,8 +61,9 @@ def _titles(movies: DataFrame) -> DataFrame:
 
 def validation(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> DataFrame:
     """Per catalogue title: mean generated rating and mean critic score and their
-    difference. Each side is aggregated before it meets the (small) title table."""
-    titles = small_side(_titles(movies))
+    difference. Each side is aggregated before it meets the title table, one row
+    per catalogue title, which the planner broadcasts while it is small."""
+    titles = _titles(movies)
     gen = _generated_values(reviews).groupBy("_key").agg(
         F.avg("rating").alias("generated_mean"), F.count(F.lit(1)).cast("bigint").alias("generated_n"))
     crit = _critic_values(critics).groupBy("link").agg(
@@ -75,7 +75,7 @@ def validation(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> Dat
 
 def aligned(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> DataFrame:
     """Generated ratings and critic scores of each title paired by arrival position."""
-    titles = small_side(_titles(movies))
+    titles = _titles(movies)
     gen = group_position(_generated_values(reviews), ["_key"], ["inserted_at", "review_id"])
     crit = group_position(_critic_values(critics), ["link"], ["seq"])
     gen_t = gen.join(titles.select("_key", "movie_title"), "_key") \
