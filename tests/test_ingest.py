@@ -245,3 +245,21 @@ def test_prompt_templates(spark):
     movies = spark.createDataFrame([("Glass Orchard",)], "movie_title string")
     r = generation.review_prompt_rows(movies, ["m"], 2, "Review {title} (seed {seed})").collect()
     assert all(x.prompt == f"Review Glass Orchard (seed {x.seed})" for x in r) and len(r) == 2
+
+
+def test_sheet_csv_to_validated_actuals(spark, tmp_path):
+    # Made-up sheet rows for the test: mixed month labels, a comma price, #N/A and a lost digit.
+    path = tmp_path / "sheet.csv"
+    path.write_text("Mon-Yr,Date,CA,Los Angeles,S.F. Bay Area,San Diego\n"
+                    "Jan-1990,1990-01,193770.0,212800.0,302200.0,183810.0\n"
+                    "9-Sep,,\"835,000\",#N/A,900000,31939.0\n"
+                    "Feb-90,1990-02,194000,,301000,184000.5\n")
+    wide = actuals.read_actuals_csv(spark, str(path))
+    assert wide.columns == ["mon_yr", "date_ym", "ca", "los_angeles", "sf_bay_area", "san_diego"]
+    got = {(r.month, r.area): float(r.actual_price_usd) for r in actuals.validated_actuals(wide).collect()}
+    assert got == {("1990-01", "CA"): 193770.0, ("1990-01", "Los Angeles"): 212800.0,
+                   ("1990-01", "San Diego"): 183810.0, ("1990-02", "CA"): 194000.0,
+                   ("1990-02", "San Diego"): 184000.5}
+    profile = {r.region: r for r in actuals.profile(wide).collect()}
+    assert profile["ca"].unreadable == 1 and profile["los_angeles"].null_values == 1
+    assert profile["san_diego"].out_of_range == 1

@@ -20,6 +20,8 @@ def read_actuals_csv(spark: SparkSession, path: str) -> DataFrame:
     columns as the stored sheet does (lower case, dots dropped, spaces as '_')."""
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     renamed = {c: c.strip().lower().replace(".", "").replace(" ", "_").replace("-", "_") for c in df.columns}
+    # The month columns: 'Mon-Yr' labels and the 'Date' column in YYYY-MM.
+    renamed = {c: ("date_ym" if n == "date" else n) for c, n in renamed.items()}
     return df.withColumnsRenamed(renamed)
 
 
