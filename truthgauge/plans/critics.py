@@ -74,14 +74,28 @@ def validation(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> Dat
 
 
 def aligned(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> DataFrame:
-    """Generated ratings and critic scores of each title paired by arrival position."""
+    """Generated ratings and critic scores of each title paired by arrival position.
+
+    Both sides are numbered in one pass: their values are stacked with a side tag
+    (generated by title key in (inserted_at, review_id) order, critic by link in
+    seq order) and positioned per (side, group) with range partitioning, so a
+    film holding a large share of the reviews is spread over many tasks.
+    """
     titles = _titles(movies)
-    gen = group_position(_generated_values(reviews), ["_key"], ["inserted_at", "review_id"])
-    crit = group_position(_critic_values(critics), ["link"], ["seq"])
-    gen_t = gen.join(titles.select("_key", "movie_title"), "_key") \
-               .select("movie_title", "position", F.col("rating").alias("generated_rating"))
-    crit_t = crit.join(titles.select("link", "movie_title"), "link") \
-                 .select("movie_title", "position", "critic_score")
+    gen = _generated_values(reviews).select(
+        F.lit("g").alias("_side"), F.col("_key").alias("_group"),
+        F.unix_micros("inserted_at").alias("_o1"), F.col("review_id").alias("_o2"),
+        F.col("rating").alias("_v"))
+    crit = _critic_values(critics).select(
+        F.lit("c").alias("_side"), F.col("link").alias("_group"), F.col("seq").alias("_o1"),
+        F.lit(0).cast("bigint").alias("_o2"), F.col("critic_score").alias("_v"))
+    pos = group_position(gen.unionByName(crit), ["_side", "_group"], ["_o1", "_o2"])
+    gen_t = pos.filter(F.col("_side") == "g").join(titles.select(F.col("_key").alias("_group"), "movie_title"),
+                                                   "_group") \
+               .select("movie_title", "position", F.col("_v").alias("generated_rating"))
+    crit_t = pos.filter(F.col("_side") == "c").join(titles.select(F.col("link").alias("_group"), "movie_title"),
+                                                    "_group") \
+                .select("movie_title", "position", F.col("_v").alias("critic_score"))
     return gen_t.join(crit_t, ["movie_title", "position"], "full") \
                 .select("movie_title", F.col("position").cast("bigint"), "generated_rating", "critic_score")
 
