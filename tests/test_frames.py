@@ -139,3 +139,14 @@ def test_monthly_drift(spark):
     assert out[("m", "2025-01")].avg_rating == 3.0 and out[("m", "2025-01")].change is None
     assert ("m", "2025-02") not in out and out[("m", "2025-03")].change == 2.0
     assert out[("n", "2025-03")].rated == 1
+
+
+def test_cli_lists_and_runs_reports(spark, data_dir, capsys):
+    import os
+    from truthgauge import cli
+    names = cli.reports()
+    assert "kpi_model_leaderboard" in names and "read_stream" not in names
+    assert cli.main(["--list"]) == 0
+    assert "kpi_model_leaderboard" in capsys.readouterr().out
+    assert cli.main(["reviews_per_model", os.path.join(data_dir, "sf0.001"), "--master", "local[2]"]) == 0
+    assert "reviews" in capsys.readouterr().out

@@ -177,7 +177,13 @@ def kde(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> Data
 
 
 def _ranked(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Values with i (1-based rank in ascending order) and n per group."""
+    """Values with i (1-based rank in ascending order) and n per group.
+
+    The window holds one group's values in one task. The rank-based tests are
+    meant for aggregated series (one value per group and month, as the reports
+    use them), whose groups stay small however large the raw tables grow; for
+    per-group positions over raw rows use ``operators.ordering.group_position``.
+    """
     by = list(by)
     vals = _values(df, value, by)
     w = Window.partitionBy(*by).orderBy("_x")
