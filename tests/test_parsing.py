@@ -92,3 +92,18 @@ def test_strict_json_extraction(spark):
         ("{'movie': 'M'}", None), ('{"movie": "M"', None), ('[{"movie": "M"}]', '{"movie":"M"}'),
     ]
     assert _eval(spark, [c[0] for c in objects], strict_object_text) == [c[1] for c in objects]
+
+
+def test_utc_fields_ignore_session_time_zone(spark):
+    import datetime as dt
+    from truthgauge.functions.times import utc_date, utc_format
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 1, 23, 51, 40, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            r = df.select(utc_format(F.col("ts"), "yyyyMMddHHmmss").alias("run"),
+                          utc_date(F.col("ts")).alias("day")).collect()[0]
+            assert (r.run, r.day) == ("20260701235140", dt.date(2026, 7, 1)), tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.jsontext import parse_strict, strict_array_text, strict_object_text
 from ..functions.months import is_year_month
 from ..functions.text import clip, integral_price
+from ..functions.times import utc_format, utc_wall_clock
 from ..operators.ordering import global_position
 from ..schemas import PRICE_ELEMENT, REVIEW_OBJECT
 from ..sources.tables import read_table
@@ -37,8 +38,8 @@ MAX_SEED = 999_999
 
 
 def run_id_of(ts) -> F.Column:
-    """A run id: the run's timestamp as 14 digits yyyyMMddHHmmss."""
-    return F.date_format(ts, "yyyyMMddHHmmss")
+    """A run id: the run's timestamp as 14 digits yyyyMMddHHmmss (UTC)."""
+    return utc_format(ts, "yyyyMMddHHmmss")
 
 
 def stamp_run(df: DataFrame, run_ts, model: str | None = None, source_used: bool | None = None) -> DataFrame:
@@ -70,10 +71,10 @@ def price_prompt_rows(requests: DataFrame, template: str = PRICE_PROMPT) -> Data
     or up to the request's month in the request's own year; none for later years.
     ``template`` names the fields {area}, {first} and {last}."""
     y = F.col("year")
-    req_year = F.year("requested_at")
+    req_year = F.year(utc_wall_clock(F.col("requested_at")))
     first = F.when(y <= req_year, F.format_string("%04d-01", y))
     last = (F.when(y < req_year, F.format_string("%04d-12", y))
-             .when(y == req_year, F.format_string("%04d-%02d", y, F.month("requested_at"))))
+             .when(y == req_year, F.format_string("%04d-%02d", y, F.month(utc_wall_clock(F.col("requested_at"))))))
     prompt = F.when(first.isNotNull(), F.format_string(
         template.replace("%", "%%").replace("{area}", "%1$s").replace("{first}", "%2$s").replace("{last}", "%3$s"),
         F.col("area"), first, last))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ratings import clean_rating, scale_mismatch
 from ..functions.rounding import half_up
 from ..functions.text import strip_ws
+from ..functions.times import utc_date, utc_format
 from ..operators import distribution as dist
 from ..operators.ordering import global_position, trailing_mean
 from ..sources.tables import read_table
@@ -105,7 +106,7 @@ def averages(reviews: DataFrame) -> DataFrame:
 
 def daily_averages(reviews: DataFrame) -> DataFrame:
     r = with_rating(reviews)
-    return r.groupBy(F.to_date("inserted_at").alias("day")).agg(
+    return r.groupBy(utc_date(F.col("inserted_at")).alias("day")).agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").cast("bigint").alias("rated"))
 
 
@@ -197,7 +198,7 @@ def drift(reviews: DataFrame, width: int = 5) -> DataFrame:
 def monthly_drift(reviews: DataFrame) -> DataFrame:
     """Per model and insert month ('YYYY-MM', UTC): mean rating, rated reviews and
     the change of the mean from the model's previous month with ratings."""
-    r = _rated(reviews).withColumn("month", F.date_format("inserted_at", "yyyy-MM"))
+    r = _rated(reviews).withColumn("month", utc_format(F.col("inserted_at"), "yyyy-MM"))
     g = r.groupBy("model", "month").agg(F.avg("rating").alias("avg_rating"),
                                         F.count(F.lit(1)).cast("bigint").alias("rated"))
     prev = F.lag("avg_rating").over(Window.partitionBy("model").orderBy("month"))

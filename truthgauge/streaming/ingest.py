@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import half_up
+from ..functions.times import utc_date
 
 from ..operators.keys import join_null_safe, latest_per_key, materialize
 from ..plans import generation as G
@@ -243,7 +244,7 @@ def daily_ratings_monitor(spark: SparkSession, reviews: DataFrame, store: Snapsh
     day, and the state is one row per day. The complete result is committed as a
     snapshot after every batch.
     """
-    daily = R.with_rating(reviews).groupBy(F.to_date("inserted_at").alias("day")).agg(
+    daily = R.with_rating(reviews).groupBy(utc_date(F.col("inserted_at")).alias("day")).agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").cast("bigint").alias("rated"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
