@@ -75,8 +75,9 @@ def price_ingest(spark: SparkSession, replies: DataFrame, requests: DataFrame, w
     after every existing write with the same time, then by (response_id, position).
     Parsed replies (unparsed ones with their status) are kept in 'price_replies'.
     """
-    if not store.exists("price_state"):
-        store.write("price_state", latest_per_key(_ordered_writes(writes), P.PRICE_KEY, PRICE_ORDER))
+    def current() -> DataFrame:
+        # Before the first commit the state is the write log itself.
+        return store.read("price_state") if store.exists("price_state") else _ordered_writes(writes)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = G.price_reply_rows(batch, requests)
@@ -85,10 +86,12 @@ def price_ingest(spark: SparkSession, replies: DataFrame, requests: DataFrame, w
                              "response_id", "left_anti")
         store.append("price_replies", rows)
         fresh = store.read("price_replies").join(batch.select("response_id"), "response_id", "left_semi")
-        merged = store.read("price_state").unionByName(_ordered_replies(fresh))
+        merged = current().unionByName(_ordered_replies(fresh))
         store.write("price_state", latest_per_key(merged, P.PRICE_KEY, PRICE_ORDER))
 
     run_to_end(replies, handle, checkpoint)
+    if not store.exists("price_state"):
+        store.write("price_state", latest_per_key(current(), P.PRICE_KEY, PRICE_ORDER))
 
 
 def stream_price_ingest(spark: SparkSession, base: str) -> DataFrame:
