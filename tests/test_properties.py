@@ -56,3 +56,17 @@ def test_histogram_counts_cover_values(spark, values, bins):
         return
     assert len(out) == bins
     assert sum(r["count"] for r in out) == len(present)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 5), st.text(max_size=3)),
+                min_size=1, max_size=30, unique_by=lambda t: t[1]))
+def test_first_per_key_matches_pandas(spark, rows):
+    import pandas as pd
+    from truthgauge.operators.frames import first_per_key
+    df = spark.createDataFrame(rows, "k string, seq int, v string").repartition(4)
+    got = {(r.k, r.seq, r.v) for r in first_per_key(df, ["k"], ["seq"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "seq", "v"]).sort_values("seq")
+    expect = {(None if pd.isna(k) else k, int(s), v)
+              for k, s, v in pdf.groupby("k", dropna=False).head(1).itertuples(index=False)}
+    assert got == expect
