@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .frames import stored
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 
 
 def dealt(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -34,31 +34,36 @@ def dealt(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
 
 GROUP = ["bucket", "low", "high"]
+Rows = dict[str, np.ndarray]  # columns by name
 
 
-def groups(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def groups(batches: Iterable[pd.DataFrame]) -> Iterator[Rows]:
     """Whole groups from batches sorted by ``GROUP``."""
-    rest: list[pd.DataFrame] = []
+    rest: list[Rows] = []
+
+    def joined() -> Rows:
+        return rest[0] if len(rest) == 1 else {c: np.concatenate([r[c] for r in rest]) for c in rest[0]}
+
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = pdf[GROUP].to_numpy()
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        if rest and (rest[-1][GROUP].iloc[-1].to_numpy() != keys[0]).any():
-            yield pd.concat(rest, ignore_index=True)
+        rows = {c: pdf[c].to_numpy() for c in pdf.columns}
+        if rest and any(rest[-1][c][-1] != rows[c][0] for c in GROUP):
+            yield joined()
             rest = []
+        changes = np.logical_or.reduce([rows[c][1:] != rows[c][:-1] for c in GROUP])
         start = 0
-        for cut in cuts.tolist():
-            rest.append(pdf.iloc[start:cut])
-            yield rest[0].reset_index(drop=True) if len(rest) == 1 else pd.concat(rest, ignore_index=True)
+        for cut in (np.flatnonzero(changes) + 1).tolist():
+            rest.append({c: v[start:cut] for c, v in rows.items()})
+            yield joined()
             rest, start = [], cut
-        rest.append(pdf.iloc[start:])
+        rest.append({c: v[start:] for c, v in rows.items()})
     if rest:
-        yield pd.concat(rest, ignore_index=True)
+        yield joined()
 
 
-def compare(rows: DataFrame, similar: Callable[[pd.DataFrame], np.ndarray], result: str,
-            outcome: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame]) -> DataFrame:
+def compare(rows: DataFrame, similar: Callable[[Rows], np.ndarray], result: str,
+            outcome: Callable[[Rows, np.ndarray, np.ndarray], Rows]) -> DataFrame:
     """Compare the members of every group of ``rows`` (see ``dealt``), which also have
     ``keys``: all buckets of the item.
 
@@ -66,33 +71,36 @@ def compare(rows: DataFrame, similar: Callable[[pd.DataFrame], np.ndarray], resu
     and the linked pairs, as two arrays of row numbers, and returns rows of ``result``.
     """
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, size = [], 0
+        out: list[Rows] = []
+        size = 0
         for group in groups(batches):
-            if len(group) < 2:
+            own = group["own"]
+            if len(own) < 2:
                 continue
-            own, low, high = group["own"].to_numpy(), group["low"].iloc[0], group["high"].iloc[0]
-            linked = np.triu(similar(group), 1)
-            if low != high:  # pairs inside a block belong to the group of that block alone
+            linked = similar(group)
+            if group["low"][0] != group["high"][0]:  # pairs inside a block belong to that block's own group
                 linked &= own[:, None] != own[None, :]
             a, b = np.nonzero(linked)
+            once = a < b
+            a, b = a[once], b[once]
             if len(a):
                 out.append(outcome(group, a, b))
-                size += len(out[-1])
+                size += len(next(iter(out[-1].values())))
             if size > 10_000:
-                yield pd.concat(out, ignore_index=True)
+                yield pd.DataFrame({c: np.concatenate([r[c] for r in out]) for c in out[0]})
                 out, size = [], 0
         if out:
-            yield pd.concat(out, ignore_index=True)
+            yield pd.DataFrame({c: np.concatenate([r[c] for r in out]) for c in out[0]})
 
     return rows.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(work, result)
 
 
-def first_meeting(group: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def first_meeting(group: Rows, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether this group's bucket is the smallest one that the items of each pair share."""
     width = max(map(len, group["keys"]))
-    bucket = group["bucket"].iloc[0]
+    bucket = group["bucket"][0]
     # Short lists are filled up with the bucket itself, which is no smaller key.
-    keys = np.full((len(group), width), bucket, np.int64)
+    keys = np.full((len(group["keys"]), width), bucket, np.int64)
     for i, k in enumerate(group["keys"]):
         keys[i, :len(k)] = k
     keys = np.where(keys < bucket, keys, bucket)
@@ -107,10 +115,10 @@ def first_meeting(group: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarr
 LINKS = "id bigint, root bigint, links bigint"
 
 
-def counted(group: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+def counted(group: Rows, a: np.ndarray, b: np.ndarray) -> Rows:
     """For each linked item of a group: its links that count here, weighted by
     ``copies``, and the smallest id that it reaches by links of this group."""
-    ids, copies = group["id"].to_numpy(np.int64), group["copies"].to_numpy(np.int64)
+    ids, copies = group["id"], group["copies"]
     first = first_meeting(group, a, b)
     links = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
     root = ids.copy()
@@ -122,7 +130,7 @@ def counted(group: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
         if (root == before).all():
             break
     touched = np.unique(np.concatenate([a, b]))
-    return pd.DataFrame({"id": ids[touched], "root": root[touched], "links": links[touched].astype(np.int64)})
+    return {"id": ids[touched], "root": root[touched], "links": links[touched].astype(np.int64)}
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:

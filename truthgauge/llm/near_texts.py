@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.keys import bounded
 from .arrays import shingle_sets, slices
 from .frames import stored, text_batches
-from .links import LINKS, compare, components, counted, dealt, first_meeting
+from .links import LINKS, Rows, compare, components, counted, dealt, first_meeting
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -80,6 +80,7 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
         "id", F.explode(_choices(F.col("_run"), F.col("tokens"), min_similarity)).alias("bucket"))
     leaves = []
     for depth in range(1, MAX_DEPTH + 1):
+        nodes = stored(nodes)
         sizes = nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
         met = stored(nodes.join(sizes, "bucket"))
         leaves.append(met.filter(F.col("_size") <= SMALL_BUCKET).select("bucket", "id"))
@@ -87,8 +88,10 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
         if large.isEmpty():
             break
         large = large.join(sets, "id")
-        # Every 16th token value stands for all: how many of the bucket's sets hold it?
-        held = (large.select("bucket", "_size", F.explode("tokens").alias("_t")).filter("_t <> 0 AND pmod(_t >> 1, 16) = 0")
+        # One token in 20, drawn anew for each bucket, stands for all: how many of the
+        # bucket's sets hold it? A bucket without any such token is split and asked again.
+        some = F.filter("tokens", lambda t: (t != 0) & (F.pmod(F.xxhash64(t, "bucket"), F.lit(20)) == 0))
+        held = (large.select("bucket", "_size", F.explode(some).alias("_t"))
                 .groupBy("bucket", "_size", "_t").agg(F.count(F.lit(1)).cast("double").alias("_f")))
         alike = stored(held.groupBy("bucket").agg(
             (F.sum(F.col("_f") * F.col("_f")) / F.sum("_f") / F.first("_size")).alias("_alike"))
@@ -105,9 +108,13 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _sketch_similar(min_similarity: float):
-    def similar(group: pd.DataFrame) -> np.ndarray:
-        tokens = np.stack(group["tokens"].to_numpy())
-        equal = np.zeros((len(group), len(group)), np.int16)
+    def similar(group: Rows) -> np.ndarray:
+        tokens = np.stack(group["tokens"])
+        if len(tokens) <= 32:
+            held = tokens != 0
+            equal = ((tokens[:, None] == tokens[None]) & held[None]).sum(axis=2)
+            return equal >= (min_similarity - _SKETCH_MARGIN) * np.maximum(1, (held[:, None] | held[None]).sum(axis=2))
+        equal = np.zeros((len(tokens), len(tokens)), np.int16)
         either = np.zeros_like(equal)
         for t in tokens.T:
             held = t != 0
@@ -118,7 +125,7 @@ def _sketch_similar(min_similarity: float):
 
 
 def _exactly_similar(min_similarity: float):
-    def similar(group: pd.DataFrame) -> np.ndarray:
+    def similar(group: Rows) -> np.ndarray:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         size = np.array([len(s) for s in sets])
         _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -156,10 +163,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     keys = members.groupBy("id").agg(F.array_sort(F.collect_list("bucket")).alias("keys"))
     rows = dealt(members).join(keys, "id").join(sets.select("id", "copies", "tokens"), "id")
 
-    def meeting(group: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    def meeting(group: Rows, a: np.ndarray, b: np.ndarray) -> Rows:
         first = first_meeting(group, a, b)
         at = np.unique(np.concatenate([a[first], b[first]]))
-        return group.loc[at, ["bucket", "low", "high", "own", "id", "copies", "keys"]]
+        return {c: group[c][at] for c in ("bucket", "low", "high", "own", "id", "copies", "keys")}
 
     likely = stored(compare(rows, _sketch_similar(min_similarity),
                             "bucket bigint, low int, high int, own int, id bigint, copies bigint, keys array<bigint>",

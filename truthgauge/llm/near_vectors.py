@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import stored, unit_hash
-from .links import LINKS, compare, components, counted, dealt
+from .links import LINKS, Rows, compare, components, counted, dealt
 
 NEAREST, SHARED = 5, 2
 MIN_PIVOTS, MAX_PIVOTS = 64, 1024
@@ -84,11 +84,8 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
         F.transform("_lists", lambda x: F.xxhash64("label", x))).alias("keys")))
     met = dealt(indexed.select(F.explode("keys").alias("bucket"), "id")).join(indexed, "id")
 
-    def similar(group: pd.DataFrame) -> np.ndarray:
-        size = group["vector"].map(len)
-        if size.nunique() > 1:
-            return np.zeros((len(group), len(group)), bool)  # equal hashes of lists of different length
-        unit = _units(group["vector"])
+    def similar(group: Rows) -> np.ndarray:
+        unit = _units(group["vector"])  # a list holds vectors of one length
         return unit @ unit.T >= min_cosine
 
     found = stored(compare(met, similar, LINKS, counted))
