@@ -4,11 +4,12 @@ import json
 import math
 import os
 import re
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
-from truthgauge.plans import actuals, generation
+from truthgauge.plans import actuals, generation, jobs
 
 INTEGRAL = re.compile(r"\A([0-9]+)(\.0+)?\Z")
 PLAIN = re.compile(r"\A[0-9]+(\.[0-9]+)?\Z")
@@ -47,11 +48,10 @@ def _leaf(v):
 
 def _price(v):
     t = _leaf(v)
-    if t is None:
+    if t is None or not re.match(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z", t.strip(WS)):
         return None
-    t = t.strip(WS)
-    m = INTEGRAL.match(t)
-    return int(m.group(1)) if m and int(m.group(1)) < 2 ** 63 else None
+    value = Decimal(t.strip(WS))
+    return int(value) if value == int(value) and abs(value) < 2 ** 63 else None
 
 
 def _expected_price_rows(base):
@@ -78,7 +78,7 @@ def _expected_price_rows(base):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_price_replies_match_python_parser(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
-    got = generation.ingest_price_responses(spark, base)
+    got = jobs.ingest_price_responses(spark, base)
     assert got.columns == ["response_id", "position", "request_id", "run_id", "model", "area", "month",
                            "price_usd", "source_used", "inserted_at", "status"]
     mine = sorted(((r.response_id, r.position, r.status, r.area, r.month, r.price_usd) for r in got.collect()),
@@ -89,7 +89,7 @@ def test_price_replies_match_python_parser(spark, data_dir, folder):
 
 def test_price_rows_are_stamped(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    rows = generation.ingest_price_responses(spark, base).collect()
+    rows = jobs.ingest_price_responses(spark, base).collect()
     req = pd.read_parquet(os.path.join(base, "price_requests.parquet")).set_index("request_id")
     for r in rows[:200]:
         q = req.loc[r.request_id]
@@ -101,7 +101,7 @@ def test_price_rows_are_stamped(spark, data_dir):
 def test_price_categories(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     cats = generation.classify_prices(spark, base).toPandas()
-    ok = generation.ingest_price_responses(spark, base).filter("status = 'ok'").count()
+    ok = jobs.ingest_price_responses(spark, base).filter("status = 'ok'").count()
     assert len(cats) == ok
     assert set(cats.category) <= {"missing_field", "non_numeric", "malformed_month", "outside_request",
                                   "out_of_range", "valid"}
@@ -153,7 +153,7 @@ def _object_of(body):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_review_replies_match_python_parser(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
-    got = generation.ingest_review_responses(spark, base).toPandas()
+    got = jobs.ingest_review_responses(spark, base).toPandas()
     resp = pd.read_parquet(os.path.join(base, "review_responses.parquet"))
     top = pd.read_parquet(os.path.join(base, "generated_reviews.parquet")).review_id.max()
     resp = resp.sort_values(["received_at", "response_id"])
@@ -215,7 +215,7 @@ def test_load_actuals_matches_python(spark, data_dir, folder):
             v = float(t)
             if 100_000 <= v <= 5_000_000:
                 best[(month, area)] = max(v, best.get((month, area), v))
-    got = {(r.month, r.area): float(r.actual_price_usd) for r in actuals.load_actuals(spark, base).collect()}
+    got = {(r.month, r.area): float(r.actual_price_usd) for r in jobs.load_actuals(spark, base).collect()}
     assert got == pytest.approx(best)
 
 
@@ -263,3 +263,19 @@ def test_sheet_csv_to_validated_actuals(spark, tmp_path):
     profile = {r.region: r for r in actuals.profile(wide).collect()}
     assert profile["ca"].unreadable == 1 and profile["los_angeles"].null_values == 1
     assert profile["san_diego"].out_of_range == 1
+
+
+def test_price_values_are_read_as_written(spark):
+    import datetime as dt
+    # Made-up replies for the test: number forms, text that looks like an object, and other elements.
+    price = lambda v: '[{"area": "CA", "month": "2024-01", "median_price_usd": %s}]' % v
+    cases = {price("12345678.0"): 12345678, price("7.65e5"): 765000, price("765000.00000000000001"): None,
+             price('" 765000.0 "'): 765000, price('"$765,000"'): None, price("null"): None, price("true"): None,
+             '["{\\"median_price_usd\\": 765000}"]': None, "[5]": None, 'Sure: ' + price("765000") + ".": 765000}
+    t = dt.datetime(2026, 7, 1)
+    responses = spark.createDataFrame([(i, 1, "primary", body, t) for i, body in enumerate(cases)],
+                                      "response_id bigint, request_id bigint, endpoint string, body string, received_at timestamp")
+    requests = spark.createDataFrame([(1, "m", "CA", 2024, t)],
+                                     "request_id bigint, model string, area string, year bigint, requested_at timestamp")
+    rows = generation.price_reply_rows(responses, requests).orderBy("response_id").collect()
+    assert [r.price_usd for r in rows] == list(cases.values()) and {r.status for r in rows} == {"ok"}

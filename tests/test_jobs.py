@@ -72,7 +72,7 @@ def test_latest_write_rules(spark):
 
 def test_audit_rows(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
-    out = audit.audit_run_quality(spark, base).toPandas()
+    out = jobs.audit_run_quality(spark, base).toPandas()
     quality = prices.run_quality(prices.stored_prices(read_table(spark, base, "price_writes"))).toPandas()
     assert len(out) == 2 * len(quality)
     top = read_table(spark, base, "quality_audit").agg(F.max("log_id")).collect()[0][0]
@@ -103,7 +103,7 @@ def test_stream_price_ingest_equals_batch_merge(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     got = streams.stream_price_ingest(spark, base)
     writes = read_table(spark, base, "price_writes")
-    parsed = generation.ingest_price_responses(spark, base).filter("status = 'ok'")
+    parsed = jobs.ingest_price_responses(spark, base).filter("status = 'ok'")
     both = (writes.select(*streams.STATE_COLUMNS, F.lit(0).alias("s"), F.col("write_id").alias("i"),
                           F.lit(0).cast("bigint").alias("j"))
             .unionByName(parsed.select(*streams.STATE_COLUMNS, F.lit(1).alias("s"), F.col("response_id").alias("i"),
@@ -118,7 +118,7 @@ def test_stream_price_ingest_equals_batch_merge(spark, data_dir):
 def test_stream_review_ingest_equals_batch(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     got = streams.stream_review_ingest(spark, base).drop("response_id")
-    assert not diff(_rows(got), _rows(generation.ingest_review_responses(spark, base)))
+    assert not diff(_rows(got), _rows(jobs.ingest_review_responses(spark, base)))
 
 
 def test_review_append_skips_replayed_replies(spark, data_dir):
@@ -241,7 +241,60 @@ def test_price_reply_ingest_is_exactly_once(spark, data_dir):
     assert store.read("price_writes").count() == writes_once
     assert store.read("price_replies").count() == replies_once
     assert not diff(prices_once, _rows(store.read("prices")))
-    ok = generation.ingest_price_responses(spark, base).filter("status = 'ok'").count()
+    ok = jobs.ingest_price_responses(spark, base).filter("status = 'ok'").count()
     assert writes_once == ok
     ids = store.read("price_writes").select("write_id").distinct().count()
     assert ids == writes_once
+
+
+class _Stops(SnapshotStore):
+    """A store whose job is stopped after ``writes`` writes."""
+
+    writes = 0
+
+    def write(self, name, df):
+        if self.writes == 0:
+            raise InterruptedError(name)
+        self.writes -= 1
+        return super().write(name, df)
+
+    def append(self, name, df):
+        if not self.exists(name):
+            return self.write(name, df)
+        if self.writes == 0:
+            raise InterruptedError(name)
+        self.writes -= 1
+        return super().append(name, df)
+
+
+@pytest.mark.parametrize("kind", ["prices", "reviews"])
+def test_ingestion_stopped_between_any_two_writes_loses_nothing(spark, data_dir, kind):
+    base = os.path.join(data_dir, "sf0.001")
+    read = lambda name: read_table(spark, base, name)
+
+    def run(store):
+        if kind == "prices":
+            jobs.ingest_price_replies(store, read("price_responses").limit(40), read("price_requests"))
+        else:
+            jobs.append_review_replies(store, read("review_responses").limit(40), read("generated_reviews").limit(20))
+
+    table = "prices" if kind == "prices" else "generated_reviews"
+    clean = _store(spark)
+    run(clean)
+    for writes in range(3 if kind == "prices" else 4):
+        store = _store(spark)
+        stopped = _Stops(spark, store.root)
+        stopped.writes = writes
+        with pytest.raises(InterruptedError):
+            run(stopped)
+        run(store)
+        assert not diff(_rows(clean.read(table)), _rows(store.read(table))), writes
+
+
+def test_audit_of_one_run(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    run = read_table(spark, base, "price_writes").agg(F.max("run_id")).first()[0]
+    store = _store(spark)
+    rows = jobs.audit_run_quality(spark, base, [run], store).collect()
+    assert rows and {r.run_id for r in rows} == {run}
+    assert store.read("quality_audit").count() == read_table(spark, base, "quality_audit").count() + len(rows)

@@ -15,7 +15,9 @@ from .plans import actuals, audit, critics, generation, jobs, price_reports, rev
 from .streaming import ingest as streams
 
 MODULES = [price_reports, reviews, critics, actuals, audit, generation, tables, streams]
-JOBS = {"upsert_prices": jobs.upsert_prices, "publish_kpi_views": jobs.publish_kpi_views,
+JOBS = {name: getattr(jobs, name) for name in (
+    "ingest_price_responses", "ingest_review_responses", "load_actuals", "audit_run_quality", "migrate_audit_table")}
+JOBS |= {"upsert_prices": jobs.upsert_prices, "publish_kpi_views": jobs.publish_kpi_views,
         "kpi_report_job": jobs.kpi_report_job, "review_evaluation_job": jobs.review_evaluation_job}
 
 

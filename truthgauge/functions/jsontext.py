@@ -29,6 +29,23 @@ def _single_value(candidate: Column) -> Column:
     return F.when(F.size(wrapped) == 2, F.element_at(wrapped, 1))
 
 
+def strict_array(body: Column) -> Column:
+    """The elements of the reply's JSON array as variants, which keep numbers as
+    written and tell strings from objects; NULL when there is no array."""
+    def elements(candidate: Column) -> Column:
+        # Text after the first value shows up as further elements of the wrapper.
+        wrapped = F.from_json(F.concat(F.lit("["), candidate, F.lit(",0]")), "array<variant>", STRICT)
+        value = F.when(F.size(wrapped) == 2, F.element_at(wrapped, 1))
+        return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    return F.coalesce(elements(body), elements(F.regexp_extract(body, ARRAY_SPAN, 0)))
+
+
+def variant_text(value: Column, path: str) -> Column:
+    """A field as text: strings as they are, other values as JSON, NULL when absent or null."""
+    return F.coalesce(F.try_variant_get(value, path, "string"), F.to_json(F.when(
+        ~F.is_variant_null(F.try_variant_get(value, path, "variant")), F.try_variant_get(value, path, "variant"))))
+
+
 def strict_array_text(body: Column) -> Column:
     """Compact text of the reply's JSON array, or NULL when there is none."""
     value = _single_value(F.regexp_extract(body, ARRAY_SPAN, 0))

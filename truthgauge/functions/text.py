@@ -34,6 +34,18 @@ def integral_price(c: Column) -> Column:
                   F.regexp_extract(t, INTEGRAL_DECIMAL, 1).try_cast("bigint"))
 
 
+# A decimal number, exponent allowed.
+DECIMAL = "\\A-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]{1,2})?\\z"
+
+
+def integral_number(c: Column) -> Column:
+    """The trimmed text as a bigint when it is a decimal number, exponent allowed, with
+    integral value (765000, 765000.0, 7.65e5)."""
+    t = strip_ws(c)
+    value = F.when(t.rlike(DECIMAL), t.try_cast("decimal(38,18)"))
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
 def clip(c: Column, n: int) -> Column:
     """Cut text to ``n`` characters."""
     return F.substring(c, 1, n)

@@ -86,9 +86,5 @@ def profile(wide: DataFrame) -> DataFrame:
                     "min_price", "max_price", F.col("out_of_range").cast("bigint"))
 
 
-def load_actuals(spark: SparkSession, base: str) -> DataFrame:
-    return validated_actuals(read_table(spark, base, "actuals_wide"))
-
-
 def profile_actuals(spark: SparkSession, base: str) -> DataFrame:
     return profile(read_table(spark, base, "actuals_wide"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,21 @@ from ..functions.rounding import half_up
 from ..operators.frames import migrate_table
 from ..operators.ordering import global_position
 from ..sources.tables import read_table
-from .prices import HIGH_PRICE, LOW_PRICE, stored_prices
+from .prices import HIGH_PRICE, LOW_PRICE
 
 AUDIT_COLUMNS = ["log_id", "run_id", "model", "area", "check_name", "records_checked",
                  "records_failed", "failure_rate", "severity", "logged_at"]
 
 
-def run_checks(stored: DataFrame, first_log_id: F.Column, logged_at: F.Column | None = None) -> DataFrame:
-    """Two audit rows per (run_id, model, area) of the stored prices:
+def run_checks(stored: DataFrame, first_log_id: F.Column, logged_at: F.Column | None = None,
+               run_ids: Sequence[str] | None = None) -> DataFrame:
+    """Two audit rows per (run_id, model, area) of the stored prices, of all runs or
+    of ``run_ids``:
     'null_price_check' (warning on any NULL) and 'out_of_range_check' (critical on
     any value outside the range), else 'info'. Log ids follow ``first_log_id`` in
     (run_id, model, area, check_name) order, NULLs first."""
+    if run_ids is not None:
+        stored = stored.filter(F.col("run_id").isin(list(run_ids)))
     p = F.col("price_usd")
     g = stored.groupBy("run_id", "model", "area").agg(
         F.count(F.lit(1)).alias("checked"),
@@ -70,15 +76,5 @@ def recent(audit: DataFrame, n: int = 50) -> DataFrame:
                       .alias("failure_pct"), "severity", "logged_at")
 
 
-def audit_run_quality(spark: SparkSession, base: str) -> DataFrame:
-    audit = read_table(spark, base, "quality_audit")
-    stored = stored_prices(read_table(spark, base, "price_writes"), ["model", "price_usd"])
-    return run_checks(stored, next_id(audit, "log_id"))
-
-
-def migrate_audit_table(spark: SparkSession, base: str) -> DataFrame:
-    return migrated(read_table(spark, base, "quality_audit"))
-
-
 def recent_audit(spark: SparkSession, base: str) -> DataFrame:
     return recent(read_table(spark, base, "quality_audit"))

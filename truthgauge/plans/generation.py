@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsontext import parse_strict, strict_array_text, strict_object_text
+from ..functions.jsontext import parse_strict, strict_array, strict_object_text, variant_text
 from ..functions.months import is_year_month
-from ..functions.text import clip, integral_price
+from ..functions.text import clip, integral_number, integral_price
 from ..functions.times import utc_format, utc_wall_clock
 from ..operators.ordering import global_position
 from ..schemas import PRICE_ELEMENT, REVIEW_OBJECT
@@ -147,18 +147,19 @@ def parse_price_replies(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per array element of each parseable reply (status 'ok'), one row with
     status 'empty' for an empty array and 'unparsed' for anything else.
 
-    Besides the output columns the frame keeps ``_keys`` (the element's field
-    names) for validation.
+    Besides the output columns the frame keeps ``_missing`` (a field is absent) for
+    validation.
     """
     # Requests are narrow (id, model, time): the planner broadcasts them while their
     # size is under the broadcast threshold, so the reply bodies are not shuffled.
     req = requests.select("request_id", "model", "requested_at")
     joined = responses.join(req, "request_id", "inner")
-    text = strict_array_text(F.col("body"))
-    parsed = joined.withColumn("_arr", parse_strict(text, "array<string>"))
+    parsed = joined.withColumn("_arr", strict_array(F.col("body")))
     exploded = parsed.select("*", F.posexplode_outer("_arr").alias("_pos", "_elem"))
-    is_obj = F.col("_elem").startswith("{")
-    elem = F.when(is_obj, parse_strict(F.col("_elem"), PRICE_ELEMENT))
+    elem = F.col("_elem")
+    is_obj = F.schema_of_variant(elem).startswith("OBJECT")
+    field = lambda name: F.when(is_obj, variant_text(elem, "$." + name))
+    missing = [~is_obj | F.try_variant_get(elem, "$." + f.name, "variant").isNull() for f in PRICE_ELEMENT]
     status = (F.when(F.col("_arr").isNull(), F.lit("unparsed"))
                .when(F.size("_arr") == 0, F.lit("empty")).otherwise(F.lit("ok")))
     ok = status == "ok"
@@ -168,13 +169,13 @@ def parse_price_replies(responses: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id",
         run_id_of(F.col("requested_at")).alias("run_id"),
         "model",
-        F.when(ok, F.coalesce(elem["area"], F.lit(""))).alias("area"),
-        F.when(ok, elem["month"]).alias("month"),
-        F.when(ok, integral_price(elem["median_price_usd"])).alias("price_usd"),
+        F.when(ok, F.coalesce(field("area"), F.lit(""))).alias("area"),
+        F.when(ok, field("month")).alias("month"),
+        F.when(ok, integral_number(field("median_price_usd"))).alias("price_usd"),
         (F.col("endpoint") == "primary").alias("source_used"),
         F.col("received_at").alias("inserted_at"),
         status.alias("status"),
-        F.when(ok & is_obj, F.json_object_keys("_elem")).alias("_keys"),
+        F.coalesce(missing[0] | missing[1] | missing[2], F.lit(True)).alias("_missing"),
         F.col("body").alias("_body"))
 
 
@@ -202,13 +203,10 @@ def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
     rows = parse_price_replies(responses, requests).filter(F.col("status") == "ok")
     window = price_prompt_rows(requests).select("request_id", "first_month", "last_month")
     j = rows.join(window, "request_id", "left")
-    keys = F.col("_keys")
-    missing = (keys.isNull() | ~F.array_contains(keys, "area") | ~F.array_contains(keys, "month")
-               | ~F.array_contains(keys, "median_price_usd"))
     inside = F.coalesce((F.col("month") >= F.col("first_month")) & (F.col("month") <= F.col("last_month")),
                         F.lit(False))
     p = F.col("price_usd")
-    category = (F.when(missing, F.lit("missing_field"))
+    category = (F.when(F.col("_missing"), F.lit("missing_field"))
                  .when(p.isNull(), F.lit("non_numeric"))
                  .when(~is_year_month(F.col("month")), F.lit("malformed_month"))
                  .when(~inside, F.lit("outside_request"))
@@ -273,17 +271,6 @@ def review_prompts(spark: SparkSession, base: str) -> DataFrame:
     return review_prompt_rows(read_table(spark, base, "movies"))
 
 
-def ingest_price_responses(spark: SparkSession, base: str) -> DataFrame:
-    return price_reply_rows(read_table(spark, base, "price_responses"),
-                            read_table(spark, base, "price_requests"))
-
-
 def classify_prices(spark: SparkSession, base: str) -> DataFrame:
     return price_categories(read_table(spark, base, "price_responses"),
                             read_table(spark, base, "price_requests"))
-
-
-def ingest_review_responses(spark: SparkSession, base: str) -> DataFrame:
-    reviews = read_table(spark, base, "generated_reviews")
-    rows = review_reply_rows(read_table(spark, base, "review_responses"), max_id(reviews, "review_id"))
-    return rows.drop("response_id")

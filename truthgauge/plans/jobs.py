@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,25 +58,42 @@ def _unseen(store: SnapshotStore, table: str, rows: DataFrame, key: str = "respo
     return rows.join(seen, key, "left_anti")
 
 
-def ingest_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Parse replies, keep every reply with its status in 'price_replies', append
-    the 'ok' rows to the write log with new write ids and merge them into the
-    stored prices.
+def append_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame,
+                         last_write_id: int = 0) -> DataFrame:
+    """Parse replies, keep every reply with its status in 'price_replies' and append the
+    'ok' rows to the write log with new write ids above ``last_write_id``.
 
-    Each append skips the response ids its own table already holds, so a job
-    restarted after a failure at any step ingests each reply exactly once.
-    Returns the parsed rows of this run.
+    Each append skips the response ids its own table already holds, so a job restarted
+    after a failure between the two writes ingests each reply once. Returns the parsed rows.
     """
     rows = materialize(G.price_reply_rows(responses, requests))
     store.append("price_replies", _unseen(store, "price_replies", rows))
     fresh = _unseen(store, "price_writes", rows)
-    start = G.max_id(store.read("price_writes"), "write_id") if store.exists("price_writes") else F.lit(0)
-    new_writes = materialize(G.to_price_writes(fresh, start + F.lit(1)))
-    store.append("price_writes", new_writes)
-    merge_prices(store, new_writes.drop("response_id", "position"))
+    start = F.greatest(G.max_id(store.read("price_writes"), "write_id") if store.exists("price_writes") else F.lit(0),
+                       F.lit(last_write_id))
+    store.append("price_writes", G.to_price_writes(fresh, start + F.lit(1)))
     return rows
 
 
+def ingest_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """``append_price_replies``, then merge into the stored prices every logged write
+    newer than the newest one there, also those of an earlier run that failed before
+    its merge. Merging a write twice changes nothing."""
+    rows = append_price_replies(store, responses, requests)
+    writes = store.read("price_writes")
+    if store.exists("prices"):
+        writes = writes.filter(F.col("write_id") > G.max_id(store.read("prices"), "write_id"))
+    merge_prices(store, writes)
+    return rows
+
+
+def ingest_price_responses(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Parse all price replies of ``base`` and append them to the write log; returns the parsed rows."""
+    last = read_table(spark, base, "price_writes", ["write_id"]).agg(F.max("write_id")).first()[0] or 0
+    return append_price_replies(store or fresh_store(spark, "price-replies"), read_table(spark, base, "price_responses"),
+                                read_table(spark, base, "price_requests"), last)
+
+
 def price_generation_job(spark: SparkSession, base: str, primary: Callable, fallback: Callable | None = None,
                          prompts: DataFrame | None = None,
                          store: SnapshotStore | None = None) -> DataFrame:
@@ -101,12 +118,14 @@ def price_generation_job(spark: SparkSession, base: str, primary: Callable, fall
 
 # ---------------------------------------------------------------- KPI report
 
-def publish_kpi_views(spark: SparkSession, base: str) -> DataFrame:
-    """Register the seven KPI reports as temporary views and list them."""
-    stored = P.stored_prices(read_table(spark, base, "price_writes"), P.REPORT_COLUMNS)
-    views = P.register_kpi_views(stored, read_table(spark, base, "actual_prices"))
-    rows = [(name, ", ".join(df.columns)) for name, df in views.items()]
-    return spark.createDataFrame(rows, "view string, columns string")
+def publish_kpi_views(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Register the seven KPI reports as temporary views over a stored snapshot of the
+    prices, and list them with their columns and number of rows."""
+    store = store or fresh_store(spark, "views")
+    merge_prices(store, read_table(spark, base, "price_writes"))
+    views = P.register_kpi_views(store.read("prices"), read_table(spark, base, "actual_prices"))
+    rows = [(name, ", ".join(df.columns), df.count()) for name, df in views.items()]
+    return spark.createDataFrame(rows, "view string, columns string, rows bigint")
 
 
 def replace_actuals(store: SnapshotStore, wide: DataFrame) -> tuple[int, dict]:
@@ -120,22 +139,50 @@ def replace_actuals(store: SnapshotStore, wide: DataFrame) -> tuple[int, dict]:
     return version, counts
 
 
-def kpi_report_job(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
-    """Reload the actuals from the sheet, publish the KPI views over the stored
-    prices and append two audit rows per run, model and area in one write.
-    Returns the audit rows appended."""
-    store = store or fresh_store(spark, "kpi")
+def load_actuals(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Replace the stored actuals by the validated sheet of ``base`` and read them back."""
+    store = store or fresh_store(spark, "actuals")
     replace_actuals(store, read_table(spark, base, "actuals_wide"))
-    actual = store.read("actual_prices")
-    stored = materialize(P.stored_prices(read_table(spark, base, "price_writes"), P.REPORT_COLUMNS))
-    P.register_kpi_views(stored, actual)
+    return store.read("actual_prices").select("month", "area", "actual_price_usd")
+
+
+def append_checks(store: SnapshotStore, audit: DataFrame, stored: DataFrame,
+                  run_ids: Sequence[str] | None = None) -> DataFrame:
+    """Check the stored prices of all runs, or of ``run_ids``, and append the audit rows
+    in one write. The stored audit log starts as ``audit``. Returns the rows appended."""
     if not store.exists("quality_audit"):
-        store.write("quality_audit", read_table(spark, base, "quality_audit"))
+        store.write("quality_audit", audit)
     first = Q.next_id(store.read("quality_audit"), "log_id")
-    store.append("quality_audit", Q.run_checks(stored, first, F.current_timestamp()))
+    store.append("quality_audit", Q.run_checks(stored, first, F.current_timestamp(), run_ids))
     return store.read("quality_audit").filter(F.col("log_id") >= first)
 
 
+def audit_run_quality(spark: SparkSession, base: str, run_ids: Sequence[str] | None = None,
+                      store: SnapshotStore | None = None) -> DataFrame:
+    """Audit the runs of ``base`` and append the checks to its audit log."""
+    stored = P.stored_prices(read_table(spark, base, "price_writes"), ["model", "price_usd"])
+    return append_checks(store or fresh_store(spark, "audit"), read_table(spark, base, "quality_audit"), stored, run_ids)
+
+
+def migrate_audit_table(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Replace the stored audit log (at first that of ``base``) by its migrated form."""
+    store = store or fresh_store(spark, "migration")
+    audit = store.read("quality_audit") if store.exists("quality_audit") else read_table(spark, base, "quality_audit")
+    store.write("quality_audit", Q.migrated(audit))
+    return store.read("quality_audit")
+
+
+def kpi_report_job(spark: SparkSession, base: str, store: SnapshotStore | None = None,
+                   run_ids: Sequence[str] | None = None) -> DataFrame:
+    """Reload the actuals from the sheet, publish the KPI views over the stored prices
+    and audit all runs or ``run_ids``. Returns the audit rows appended."""
+    store = store or fresh_store(spark, "kpi")
+    replace_actuals(store, read_table(spark, base, "actuals_wide"))
+    stored = materialize(P.stored_prices(read_table(spark, base, "price_writes"), P.REPORT_COLUMNS))
+    P.register_kpi_views(stored, store.read("actual_prices"))
+    return append_checks(store, read_table(spark, base, "quality_audit"), stored, run_ids)
+
+
 # ---------------------------------------------------------------- reviews
 
 def review_evaluation_job(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
@@ -154,27 +201,43 @@ def review_evaluation_job(spark: SparkSession, base: str, store: SnapshotStore |
 
 
 def append_review_replies(store: SnapshotStore, responses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Append parseable review replies to the stored reviews with new surrogate ids
-    and quarantine the others with their raw text. Replies already handled (by
-    response id, per table) are skipped, so a restarted job appends each once.
-    Returns the rows appended by this run."""
+    """Append parseable review replies to the stored reviews with new surrogate ids and
+    quarantine the others with their raw text.
+
+    Every table skips what it already holds, and rows that an earlier run logged in
+    'review_ingest' but did not bring into the reviews are appended now. So a job
+    restarted after any write appends each reply once. Returns the rows appended."""
     if not store.exists("generated_reviews"):
         store.write("generated_reviews", reviews)
     pending = _unseen(store, "review_ingest", responses)
     store.append("review_quarantine", _unseen(store, "review_quarantine", G.quarantined_reviews(pending)))
     current = store.read("generated_reviews")
-    rows = materialize(G.review_reply_rows(pending, G.max_id(current, "review_id")))
-    store.append("review_ingest", rows)
-    store.append("generated_reviews", rows.drop("response_id"))
-    return rows
+    last = G.max_id(current, "review_id")
+    if store.exists("review_ingest"):
+        last = F.greatest(last, G.max_id(store.read("review_ingest"), "review_id"))
+    store.append("review_ingest", G.review_reply_rows(pending, last))
+    missing = materialize(store.read("review_ingest").join(current.select("review_id"), "review_id", "left_anti"))
+    store.append("generated_reviews", missing.drop("response_id"))
+    return missing
+
+
+def ingest_review_responses(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Append all review replies of ``base`` to its stored reviews; returns the new reviews."""
+    rows = append_review_replies(store or fresh_store(spark, "review-replies"), read_table(spark, base, "review_responses"),
+                                 read_table(spark, base, "generated_reviews"))
+    return rows.drop("response_id")
 
 
 def batch_generate(spark: SparkSession, base: str, primary: Callable, fallback: Callable | None = None,
                    prompts: DataFrame | None = None, store: SnapshotStore | None = None) -> DataFrame:
-    """Call the model for every price prompt of ``base`` and store the raw replies once."""
+    """Call the model for every price prompt of ``base`` that has no stored reply yet, and
+    store the raw replies."""
     store = store or fresh_store(spark, "replies")
     if prompts is None:
         prompts = G.price_prompt_rows(read_table(spark, base, "price_requests"))
     extra = [c for c in prompts.columns if c != "request_id"]
+    if store.exists("raw_replies"):
+        answered = store.read("raw_replies").select(F.col("prompt_id").alias("request_id")).distinct()
+        prompts = prompts.join(answered, "request_id", "left_anti")
     store.append("raw_replies", G.batch_generate(prompts, "request_id", primary, fallback, extra))
     return store.read("raw_replies")

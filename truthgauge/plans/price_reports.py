@@ -73,7 +73,7 @@ def join_key_report(spark: SparkSession, base: str) -> DataFrame:
 
 def kpi_slice(spark: SparkSession, base: str, area: str = SLICE_AREA, model: str = SLICE_MODEL,
               year: str = SLICE_YEAR) -> DataFrame:
-    return P.slice_monthly(kpi_monthly_accuracy(spark, base), area, model, year)
+    return P.slice_kpi(kpi_monthly_accuracy(spark, base), area, model, year)
 
 
 def price_error_report(spark: SparkSession, base: str) -> DataFrame:

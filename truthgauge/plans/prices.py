@@ -265,10 +265,14 @@ def join_key_report(stored: DataFrame, actual: DataFrame) -> DataFrame:
                       F.coalesce("shared_months", F.lit(0)).cast("bigint").alias("shared_months"))
 
 
-def slice_monthly(monthly: DataFrame, area: str, model: str, year: str) -> DataFrame:
-    """Monthly accuracy rows of one area, one model and one year."""
-    return monthly.filter((F.col("area") == F.lit(area)) & (F.col("model") == F.lit(model))
-                          & F.col("month").startswith(F.lit(year)))
+def slice_kpi(report: DataFrame, area: str | None = None, model: str | None = None,
+              year: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Rows of a KPI report that match every given filter. The report must have the
+    columns that the given filters name (``month`` for a year)."""
+    for column, value in (("area", area), ("model", model), ("run_id", run_id)):
+        if value is not None:
+            report = report.filter(F.col(column) == F.lit(value))
+    return report if year is None else report.filter(F.col("month").startswith(F.lit(year)))
 
 
 def monthly_average(stored: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..schemas import STORED_TABLES
 from ..session import store_dir
-from ..sources.tables import SnapshotStore
+from ..sources.tables import SnapshotStore, table_path
 
 
 def ensure_tables(store: SnapshotStore) -> list[str]:
@@ -29,8 +30,10 @@ def table_overview(store: SnapshotStore, spark: SparkSession, base: str) -> Data
     for name, schema in STORED_TABLES.items():
         declared = {f.name: f.dataType for f in schema.fields}
         try:
-            delivered = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-        except Exception:
+            delivered = spark.read.parquet(table_path(base, name))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             delivered = None
         if delivered is None:
             rows.append((name, store.current_version(name), ", ".join(declared), None, None, None, None))

@@ -110,7 +110,8 @@ class SnapshotStore:
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows to the current version (new files only; nothing is rewritten).
 
-        Spark commits the new files together, so readers see all of them or none.
+        Files appear one after the other when the job commits, so a reader can see a
+        part of them while that lasts.
         """
         v = self.current_version(name)
         if v is None:
