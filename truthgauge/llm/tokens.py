@@ -17,7 +17,7 @@ import tiktoken
 
 # How the tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _ODD_BLANK = _BLANK.replace(" ", "").replace("\t-\r", "\t\x0b-\r")  # all but blank and line break
@@ -74,13 +74,12 @@ class Encoder(dict):
                 new.update(p)
         new.difference_update(self)
         extra = self._learn(new) if new else {}
-        if len(self) < KEPT_WORDS:
-            self.update(extra)
-        if extra and len(self) >= KEPT_WORDS:
-            find = lambda w: self.get(w) or extra[w]
-        else:
-            find = self.__getitem__
-        return [self._plain(t) if p is None else b"".join(map(find, p)) for t, p in zip(texts, parts)]
+        self.update(extra)
+        out = [self._plain(t) if p is None else b"".join(map(self.__getitem__, p)) for t, p in zip(texts, parts)]
+        if len(self) > KEPT_WORDS:  # full: the words of this batch are forgotten again
+            for w in extra:
+                del self[w]
+        return out
 
 
 @lru_cache(maxsize=2)
