@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from truthgauge.plans import audit, generation, jobs, prices, reviews
+from truthgauge.plans import jobs, prices, reviews
 from truthgauge.sources.tables import SnapshotStore, read_table
 from truthgauge.streaming import ingest as streams
 

@@ -13,7 +13,8 @@ from truthgauge.cli import reports
 # Reports that write tables or run streams are checked by their own tests.
 WRITERS = {"upsert_prices", "publish_kpi_views", "kpi_report_job", "review_evaluation_job", "create_tables",
            "stream_price_ingest", "stream_review_ingest", "stream_run_quality", "stream_daily_ratings",
-           "load_actuals_job"}
+           "load_actuals", "ingest_price_responses", "ingest_review_responses", "audit_run_quality",
+           "migrate_audit_table"}
 PYTHON_ALLOWED = {"ks_standard_normal", "ks_standardized", "error_normality_report"}
 
 
