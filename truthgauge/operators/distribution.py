@@ -40,6 +40,12 @@ def _reused_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return materialize(_values(df, value, by))
 
 
+def _counted_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The distinct non-NULL values with their number of rows ``_c``, materialised
+    because the operator reads them twice. Rows are counted before anything is written."""
+    return materialize(_values(df, value, by).groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")))
+
+
 def _edges(stats: DataFrame) -> DataFrame:
     lo = F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min"))
     hi = F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max"))
@@ -58,12 +64,12 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int = 20)
     Columns: by..., bin, lower, upper, count, density.
     """
     df, by, keep = _grouped(df, by)
-    vals = _reused_values(df, value, by)
+    vals = _counted_values(df, value, by)
     stats = _edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"),
-                                         F.count(F.lit(1)).alias("_n")))
+                                         F.sum("_c").alias("_n")))
     stats = small_side(stats)
     binned = join_null_safe(vals, stats, by)
-    counts = binned.groupBy(*by, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, _bin(bins).alias("bin")).agg(F.sum("_c").alias("count"))
     grid = stats.select(*by, "_lo", "_hi", "_n",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = join_null_safe(grid, counts, by + ["bin"], "left")
@@ -83,13 +89,12 @@ def histogram_by_type(df: DataFrame, value: str, by: Sequence[str], kind: str,
     Columns: by..., kind, bin, lower, upper, count, density.
     """
     by = list(by)
-    vals = materialize(df.select(*by, kind, F.col(value).cast("double").alias("_x"))
-                       .filter(F.col("_x").isNotNull()))
+    vals = _counted_values(df, value, by + [kind])
     stats = small_side(_edges(vals.groupBy(*by).agg(F.min("_x").alias("_min"),
                                                      F.max("_x").alias("_max"))))
     binned = join_null_safe(vals, stats, by)
-    counts = binned.groupBy(*by, kind, _bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    per_kind = vals.groupBy(*by, kind).agg(F.count(F.lit(1)).alias("_nk"))
+    counts = binned.groupBy(*by, kind, _bin(bins).alias("bin")).agg(F.sum("_c").alias("count"))
+    per_kind = vals.groupBy(*by, kind).agg(F.sum("_c").alias("_nk"))
     grid = stats.select(*by, "_lo", "_hi",
                         F.explode(F.array(*[F.lit(k) for k in kinds])).alias(kind)) \
                 .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -110,9 +115,9 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
     Columns: by..., n, q1, median, q3, whisker_low, whisker_high, outliers.
     """
     df, by, keep = _grouped(df, by)
-    vals = _reused_values(df, value, by)
-    q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile("_x", [0.25, 0.5, 0.75]).alias("_q"))
+    vals = _counted_values(df, value, by)
+    q = vals.groupBy(*by).agg(F.sum("_c").alias("n"),
+                              F.percentile("_x", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"))
     q = q.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
@@ -124,7 +129,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
     outside = (F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))
     wh = joined.groupBy(*by).agg(F.min(inside_lo).alias("whisker_low"),
                                  F.max(inside_hi).alias("whisker_high"),
-                                 F.count_if(outside).alias("outliers"))
+                                 F.sum(F.when(outside, F.col("_c")).otherwise(0)).alias("outliers"))
     out = join_null_safe(q, wh, by)
     return out.select(*keep, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                       F.col("outliers").cast("bigint").alias("outliers"))
@@ -239,10 +244,10 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     m = norm_ppf((F.col("i") - F.lit(0.375)) / (n + F.lit(0.25)))
     grp = Window.partitionBy(*by)
     r = r.withColumn("_m", m).withColumn("_S", F.sum(F.col("_m") * F.col("_m")).over(grp))
-    # Group constants as their own columns, so each normal quantile is computed once.
+    # The quantiles of the two largest values are those of their own rows.
     u = F.lit(1.0) / F.sqrt(n)
-    r = (r.withColumn("_mn", norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25))))
-          .withColumn("_mn1", norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25))))
+    r = (r.withColumn("_mn", F.max("_m").over(grp))
+          .withColumn("_mn1", F.max(F.when(F.col("i") == F.col("n") - 1, F.col("_m"))).over(grp))
           .withColumn("_rs", F.sqrt(F.col("_S"))))
     r = (r.withColumn("_an", F.try_divide(F.col("_mn"), F.col("_rs")) + poly(u, SW_C1))
           .withColumn("_an1", F.try_divide(F.col("_mn1"), F.col("_rs")) + poly(u, SW_C2)))
