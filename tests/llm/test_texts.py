@@ -137,6 +137,16 @@ def test_other_kinds_need_checks_or_context():
     assert pii.redact(None) is None and pii.redact("") == ""
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published sample numbers in invented sentences.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    for text in (f"IBAN {german} BIC COBADEFFXXX", f"{british} EUR 100", f"{norwegian} 12 34 A B C", f"REF AB12 {german} 7",
+                 f"{german} {british} {norwegian} OK", f"{german.replace(' ', '')} {british.replace(' ', '')} X1"):
+        numbers = [n for n in (german, british, norwegian) for n in (n, n.replace(" ", "")) if n in text]
+        assert [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"] == numbers, text
+    assert pii.redact(f"IBAN {german} BIC COBADEFFXXX") == "IBAN <iban> BIC COBADEFFXXX"
+
+
 def test_source_mix_reaches_targets(spark):
     rng = random.Random(4)
     rows = [(i, " ".join("w" * rng.randint(1, 60)), s, None, "x")

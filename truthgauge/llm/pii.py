@@ -49,6 +49,16 @@ _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ -][0-9]{2,5}(?:[ -][0
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
+# Letters count as 10 to 35 in the checksum of account numbers.
+_LETTER_VALUES = {ord("A") + k: str(10 + k) for k in range(26)}
+# Characters of an account number by its country code.
+_IBAN_LENGTHS = {code: int(n) for n, codes in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC",
+    "32": "LC", "33": "RU"}.items() for code in codes.split()}
+
 
 def luhn(digits: str) -> bool:
     """The checksum of payment card numbers."""
@@ -60,8 +70,7 @@ def luhn(digits: str) -> bool:
 
 def mod97(iban: str) -> bool:
     """The checksum of international bank account numbers."""
-    moved = iban[4:] + iban[:4]
-    return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    return int((iban[4:] + iban[:4]).translate(_LETTER_VALUES)) % 97 == 1
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -79,6 +88,26 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Words in capitals and numbers can follow an account number, or stand before it,
+    and look like a part of it. So a candidate may end after each of its words: where
+    its country's length is reached or, for other country codes, at the last end that
+    passes the checksum. The search goes on behind a number found, else at the next word."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start:
+            iban = text[start:end].replace(" ", "")
+            if len(iban) < 15:
+                end = start
+            elif len(iban) == _IBAN_LENGTHS.get(iban[:2], len(iban)) and mod97(iban):
+                yield start, end
+                break
+            else:
+                end = max(start, text.rfind(" ", start, end))
+        m = _IBAN.search(text, max(end, start + 1))
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         for a, b in _emails(text):
@@ -98,9 +127,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for a, b in _ibans(text):
+        yield "iban", a, b
     for m in _LOCAL_PHONE.finditer(text):
         if 7 <= len(_NOT_DIGIT.sub("", m[0])) <= 12:
             yield "local_phone", *m.span()
