@@ -3,7 +3,7 @@
 import os
 import tempfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -88,6 +88,20 @@ def test_partitions_with_gaps_are_packed_again(spark):
     assert bound <= used <= 1.04 * bound
 
 
+def test_open_pieces_stay_dealt_over_partitions(spark):
+    # Many pieces of one length leave gaps that no packing closes.
+    rng = np.random.default_rng(3)
+    lengths = [400 if i % 3 == 0 else int(n) for i, n in enumerate(rng.integers(300, 1000, 6000))]
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)],
+                                   "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint")
+    packed = packing.pack(pieces, per_partition=200).collect()
+    assert sorted((r.doc_id, r.length) for r in packed) == list(enumerate(lengths))
+    used, whole = _check_packing(packed, 1024), packing.best_fit(np.array(lengths), 1024).max() + 1
+    assert used <= 1.02 * whole
+    # The upper bits of a sequence id name the round and the partition that packed it.
+    assert max(Counter(r.sequence_id >> 28 for r in packed).values()) <= 300
+
+
 def test_lower_bound_holds():
     assert packing.lower_bound([], 10) == 0
     assert packing.lower_bound([6, 6, 6], 10) == 3

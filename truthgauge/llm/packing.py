@@ -2,9 +2,9 @@
 
 Documents are dealt over partitions, each packed on its own. Dual feasible functions
 of the lengths give a lower bound on the sequences a partition needs. A partition
-that meets its bound is done; the others hand the documents of their unfilled
-sequences on to fewer, merged partitions, which pack them again, until all gaps are
-closed or one partition is left.
+that meets its bound is done; the documents in unfilled sequences of the others are
+dealt anew, over as many partitions as their number needs, and packed again, until all
+gaps are closed, one partition was enough or a round saves no sequence.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from .frames import stored, text_batches
 
 MAX_TOKENS = 1024
 END_OF_TEXT = 2
-# Pieces packed together, about; also the most that a merged partition gathers on average.
+# The most pieces that a partition gathers on average, in every round.
 PIECES_PER_PARTITION = 50_000
-MERGE = 8        # partitions merged into one from round to round
 MAX_ROUNDS = 12
 
 _PIECES = "array<struct<piece int, start bigint, length int, ids_crc32 bigint>>"
@@ -143,21 +142,22 @@ def pack(rows: DataFrame, max_tokens: int = MAX_TOKENS, per_partition: int = PIE
                                      part=int(key[0]), open=gap & ~full)
         return packed
 
-    count = rows.count()
-    partitions = max(1, -(-count // per_partition))
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(partitions)).cast("int")
-    todo, done, round_ = rows.select(*names, part.alias("part")), [], 0
+    opens, is_open = F.col("offset") == 0, F.col("open")
+    count, round_, todo, done, left, sequences = rows.count(), 0, rows, [], None, 0
     while True:
-        result = stored(todo.groupBy("part").applyInPandas(fill(round_), schema))
-        if partitions == 1 or round_ == MAX_ROUNDS:
+        partitions = max(1, -(-count // per_partition))
+        part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(round_)), F.lit(partitions)).cast("int")
+        result = stored(todo.select(*names, part.alias("part")).groupBy("part").applyInPandas(fill(round_), schema))
+        # Every sequence has one piece at offset 0.
+        now = result.agg(F.count_if(opens).alias("all"), F.count_if(opens & is_open).alias("open"),
+                         F.count_if(is_open).alias("pieces")).first()
+        if left is not None and now["all"] >= sequences:
+            return _union([*done, left]).drop("part", "open")
+        if partitions == 1 or not now["pieces"] or round_ == MAX_ROUNDS:
             return _union([*done, result]).drop("part", "open")
-        done.append(result.filter(~F.col("open")))
-        left = result.filter("open")
-        n = left.count()
-        if not n:
-            return _union(done).drop("part", "open")
-        partitions = max(1, min(partitions // MERGE, -(-n // per_partition)) if n > per_partition else 1)
-        todo, round_ = left.select(*names, F.pmod("part", F.lit(partitions)).cast("int").alias("part")), round_ + 1
+        done.append(result.filter(~is_open))
+        left = todo = result.filter(is_open)
+        count, sequences, round_ = now["pieces"], now["open"], round_ + 1
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
