@@ -121,6 +121,31 @@ def test_stream_review_ingest_equals_batch(spark, data_dir):
     assert not diff(_rows(got), _rows(jobs.ingest_review_responses(spark, base)))
 
 
+def test_streamed_reviews_reach_the_stored_reviews_once(spark, data_dir):
+    """The stream stops before its first batch is in the stored reviews, and starts again."""
+    base = os.path.join(data_dir, "sf0.001")
+    responses, current = read_table(spark, base, "review_responses"), read_table(spark, base, "generated_reviews")
+    incoming, store = tempfile.mkdtemp(prefix="replies-", dir="/tmp"), _store(spark)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-", dir="/tmp") + "/r"
+
+    def run(store):
+        stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        streams.review_ingest(spark, stream, current, store, checkpoint)
+
+    responses.filter("response_id % 2 = 0").coalesce(1).write.mode("append").parquet(incoming)
+    stopped = _Stops(spark, store.root)
+    stopped.writes = 3
+    with pytest.raises(Exception, match="generated_reviews"):
+        run(stopped)
+    responses.filter("response_id % 2 = 1").coalesce(1).write.mode("append").parquet(incoming)
+    run(store)
+    batch = _store(spark)
+    jobs.append_review_replies(batch, responses, current)
+    stored = store.read("generated_reviews")
+    assert stored.count() == stored.select("review_id").distinct().count() > current.count()
+    assert not diff(_rows(stored.drop("review_id")), _rows(batch.read("generated_reviews").drop("review_id")))
+
+
 def test_review_append_skips_replayed_replies(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     store = _store(spark)

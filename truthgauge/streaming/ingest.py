@@ -21,6 +21,7 @@ from ..operators.keys import join_null_safe, latest_per_key, materialize
 from ..plans import generation as G
 from ..plans import prices as P
 from ..plans import reviews as R
+from ..plans.jobs import append_review_replies
 from ..session import ensure_checkpoint_dir, store_dir
 from ..sources.tables import SnapshotStore, _fs, read_table, table_path
 
@@ -105,25 +106,14 @@ def stream_price_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def review_ingest(spark: SparkSession, replies: DataFrame, reviews: DataFrame,
                   store: SnapshotStore, checkpoint: str) -> None:
-    """Append parseable review replies with new review ids, each reply once.
+    """Append parseable review replies to the stored 'generated_reviews', which start as
+    ``reviews``, with new review ids, each reply once.
 
     Ids continue after the largest id stored so far; unparseable replies go to
     'review_quarantine' with their raw text.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        if store.exists("review_ingest"):
-            batch = batch.join(store.read("review_ingest").select("response_id"), "response_id", "left_anti")
-            top = store.read("review_ingest").agg(F.max("review_id")).collect()[0][0]
-        else:
-            top = None
-        if top is None:
-            top = reviews.agg(F.coalesce(F.max("review_id"), F.lit(0))).collect()[0][0]
-        quarantine = G.quarantined_reviews(batch)
-        if store.exists("review_quarantine"):
-            quarantine = quarantine.join(store.read("review_quarantine").select("response_id"),
-                                         "response_id", "left_anti")
-        store.append("review_quarantine", quarantine)
-        store.append("review_ingest", G.review_reply_rows(batch, F.lit(int(top))))
+        append_review_replies(store, batch, reviews)
 
     run_to_end(replies, handle, checkpoint)
 
