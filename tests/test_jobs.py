@@ -316,6 +316,30 @@ def test_ingestion_stopped_between_any_two_writes_loses_nothing(spark, data_dir,
         assert not diff(_rows(clean.read(table)), _rows(store.read(table))), writes
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_replies_are_merged_into_prices_from_other_writes(spark, data_dir, stopped):
+    base = os.path.join(data_dir, "sf0.001")
+    writes, store = read_table(spark, base, "price_writes"), _store(spark)
+
+    def run(store):
+        jobs.ingest_price_replies(store, read_table(spark, base, "price_responses"), read_table(spark, base, "price_requests"))
+
+    if stopped:  # The replies are logged, but not merged, before the other writes are.
+        first = _Stops(spark, store.root)
+        first.writes = 2
+        with pytest.raises(InterruptedError):
+            run(first)
+    jobs.merge_prices(store, writes)
+    before = store.read("prices").count()
+    run(store)
+    logged = store.read("price_writes").select(*writes.columns)
+    if not stopped:
+        assert logged.agg(F.min("write_id")).first()[0] > writes.agg(F.max("write_id")).first()[0]
+    expect = prices.stored_prices(writes.unionByName(logged))
+    assert expect.count() > before
+    assert not diff(_rows(store.read("prices").select(*writes.columns)), _rows(expect))
+
+
 def test_audit_of_one_run(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     run = read_table(spark, base, "price_writes").agg(F.max("run_id")).first()[0]

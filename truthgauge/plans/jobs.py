@@ -61,7 +61,8 @@ def _unseen(store: SnapshotStore, table: str, rows: DataFrame, key: str = "respo
 def append_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame,
                          last_write_id: int = 0) -> DataFrame:
     """Parse replies, keep every reply with its status in 'price_replies' and append the
-    'ok' rows to the write log with new write ids above ``last_write_id``.
+    'ok' rows to the write log with new write ids above ``last_write_id`` and all ids in
+    the store's write log and prices.
 
     Each append skips the response ids its own table already holds, so a job restarted
     after a failure between the two writes ingests each reply once. Returns the parsed rows.
@@ -69,21 +70,18 @@ def append_price_replies(store: SnapshotStore, responses: DataFrame, requests: D
     rows = materialize(G.price_reply_rows(responses, requests))
     store.append("price_replies", _unseen(store, "price_replies", rows))
     fresh = _unseen(store, "price_writes", rows)
-    start = F.greatest(G.max_id(store.read("price_writes"), "write_id") if store.exists("price_writes") else F.lit(0),
-                       F.lit(last_write_id))
+    used = [G.max_id(store.read(t), "write_id") for t in ("price_writes", "prices") if store.exists(t)]
+    start = F.greatest(F.lit(0), F.lit(last_write_id), *used)
     store.append("price_writes", G.to_price_writes(fresh, start + F.lit(1)))
     return rows
 
 
 def ingest_price_replies(store: SnapshotStore, responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """``append_price_replies``, then merge into the stored prices every logged write
-    newer than the newest one there, also those of an earlier run that failed before
-    its merge. Merging a write twice changes nothing."""
+    """``append_price_replies``, then merge the write log into the stored prices: all of
+    it, because an earlier run may have failed before its merge and other writes with
+    larger ids may have been merged since. Merging a write twice changes nothing."""
     rows = append_price_replies(store, responses, requests)
-    writes = store.read("price_writes")
-    if store.exists("prices"):
-        writes = writes.filter(F.col("write_id") > G.max_id(store.read("prices"), "write_id"))
-    merge_prices(store, writes)
+    merge_prices(store, store.read("price_writes"))
     return rows
 
 
