@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept and returns the documents
 it keeps, with the same columns; the last returns packed training sequences:
 
-language        documents in which no language can be told go
+language        documents in which no language can be told go; a missing lang is filled in
 near-duplicates of each group of near-equal texts the one with the smallest id stays
 personal data   values are replaced by the name of their kind
 source mix      sources are brought to their target weights by leaving out or repeating documents
@@ -29,13 +29,16 @@ from truthgauge.sources.tables import read_table
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without a recognisable language: NULL texts and texts
-    without letters. When no document names its language nothing is left out."""
+    without letters. A document that does not name its language gets the one recognised.
+    When no document names its language nothing is left out or filled in."""
     model = language_id.train(docs)
     if not model.languages:
         return docs
     rows = docs.select(F.struct(*docs.columns).alias("row"),
                        language_id.identify(model, F.col("text"), docs).alias("language"))
-    return rows.filter(F.col("language.lang") != language_id.UNKNOWN).select("row.*")
+    known = {"lang": F.coalesce("row.lang", "language.lang")}
+    return rows.filter(F.col("language.lang") != language_id.UNKNOWN).select(
+        *[known.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
