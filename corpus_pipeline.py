@@ -4,13 +4,14 @@ Each stage takes the documents that the one before it kept and returns the docum
 it keeps, with the same columns; the last returns packed training sequences:
 
 language        documents in which no language can be told go; a missing lang is filled in
-near-duplicates of each group of near-equal texts the one with the smallest id stays
+near-duplicates of each group of near-equal texts the one with the smallest id stays,
+                and of rows that repeat a doc_id one
 personal data   values are replaced by the name of their kind
 source mix      sources are brought to their target weights by leaving out or repeating documents
 packing         documents are tokenised and packed into sequences
 
 Documents have the columns doc_id, text, lang, source and n_chars; further columns are
-kept. Rows that repeat a doc_id stay or go together.
+kept.
 """
 
 from __future__ import annotations
@@ -42,10 +43,18 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal texts."""
+    """Keep one document of each group of near-equal texts, and one row of each doc_id:
+    that with the least text, then lang, source and n_chars. Rows without a doc_id stay."""
     classes = near_texts.near_duplicates(docs)
     dropped = stored(classes.filter("class_id <> doc_id").select("doc_id").distinct())
-    return docs.join(bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    order = F.struct("text", "lang", "source", "n_chars")
+    single = (kept.join(bounded(repeated), "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.min_by(F.struct(*docs.columns), order).alias("row")).select("row.*"))
+    return kept.join(bounded(repeated), "doc_id", "left_anti").select(*docs.columns).unionByName(single)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

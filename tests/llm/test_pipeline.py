@@ -13,3 +13,12 @@ def test_missing_languages_are_filled_in(spark):
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     found = {r.doc_id: r.lang for r in out.collect()}
     assert len(found) == 203 and [found.get(i) for i in range(900, 904)] == ["en", "de", None, "en"]
+
+
+def test_one_row_of_each_document_stays(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    rows = [(i, text(i), "en", "a", 1) for i in range(6)]
+    rows += rows[:3] + [(3, text(30), "en", "a", 1), (7, text(5), "en", "a", 1), (7, text(5), "en", "a", 1)]
+    out = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(tuple(r) for r in out.collect()) == sorted(
+        [*rows[:3], min(rows[3], (3, text(30), "en", "a", 1)), *rows[4:6]])
