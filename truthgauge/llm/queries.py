@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import store_dir
 from ..sources.tables import read_table
-from . import chat_format, language_id, near_texts, near_vectors, packing, pii, quality_model, quality_rules
-from . import source_mix, warc
+from . import centroids, chat_format, language_id, near_texts, near_vectors, packing, pii, quality_model
+from . import quality_rules, source_mix, target_sampling, token_counts, warc
 from .frames import held_out
 
 
@@ -120,3 +120,26 @@ def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-equal texts and the number of links of every document."""
     found = near_texts.near_duplicates(read_table(spark, base, "documents", ["doc_id", "text"]))
     return found.withColumn("kept", F.col("class_id") == F.col("doc_id"))
+
+
+TOKEN_LIMIT = 1024
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and which of them exceed a sequence."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+                          token_counts.n_tokens(F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw the documents that read most like the benchmark's texts, with some chance for all."""
+    return target_sampling.drawn(read_table(spark, base, "documents", ["doc_id", "text"]),
+                                 read_table(spark, base, "benchmark", ["text"]))
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every complete embedding, with the clusters' inertia."""
+    vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return centroids.clustered(vectors).withColumnRenamed("id", "vec_id")
