@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from truthgauge.llm import language_id, near_texts, near_vectors, pii, quality_model, quality_rules, source_mix
+from truthgauge.llm import language_id, links, near_texts, near_vectors, pii, quality_model, quality_rules, source_mix
 
 DOCS = "doc_id bigint, text string, source string, lang string, n_chars string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +74,29 @@ def test_a_large_group_of_near_copies_is_linked_completely(spark):
     assert {r.n_links for r in found} == {249}
 
 
+def test_pairs_near_the_limit_are_found(spark):
+    """1,000 pairs of made-up texts whose similarity is 0.81."""
+    rng = random.Random(9)
+    rows = []
+    for k in range(1000):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(204)]  # 200 runs of five words
+        changed = words[:-21] + [f"x{rng.randrange(10**9)}" for _ in range(21)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    assert 179 / 221 > 0.8
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sum(r.n_links for r in found) >= 2 * 990
+    assert all(r.class_id in (r.doc_id, r.doc_id - 1) for r in found)
+
+
+def test_long_members_are_dealt_over_more_blocks(spark):
+    rows = spark.createDataFrame([(1, i, 10 if i else 1000) for i in range(50)], "bucket int, id bigint, size bigint")
+    dealt = links.dealt(rows, weight="size", block_weight=300).collect()
+    blocks = {r.own for r in dealt}
+    assert len(blocks) == 5
+    meets = {(a.id, b.id) for a in dealt for b in dealt if (a.low, a.high) == (b.low, b.high)}
+    assert meets == {(a, b) for a in range(50) for b in range(50)}
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_texts.near_duplicates(empty).count() == 0

@@ -2,7 +2,7 @@
 
 An index puts items into buckets so that similar ones meet in at least one. Here the
 members of each bucket are compared, each pair of a bucket's items in one task:
-buckets above ``BLOCK_ROWS`` are cut into blocks, and every pair of blocks is a group
+larger buckets are cut into blocks, and every pair of blocks is a group
 of its own, so that no task ever holds a large bucket. A pair that meets in several
 buckets counts in the first of them only.
 """
@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 from .frames import stored
 
 BLOCK_ROWS = 1024
+BLOCK_WEIGHT = 4_000_000
 
 
-def dealt(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def dealt(members: DataFrame, block_rows: int = BLOCK_ROWS, weight: str | None = None,
+          block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """Members (bucket, id) of buckets with two or more, with the block pair (low,
-    high) in which each is compared; ``own`` is the member's own block."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
+    high) in which each is compared; ``own`` is the member's own block. With a column
+    ``weight``, such as the length of an item, blocks hold ``block_weight`` of it at most,
+    on average, so that long items come in small blocks."""
+    load = F.sum(weight) if weight else F.lit(0)
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size"), load.alias("_load")).filter("_size > 1")
     rows = members.join(sizes, "bucket")
-    blocks = F.ceil(F.col("_size") / block_rows).cast("int")
+    blocks = F.least("_size", F.greatest(F.ceil(F.col("_size") / block_rows), F.ceil(F.col("_load") / block_weight))).cast("int")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")) \
                .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return rows.withColumn("low", F.least("own", "_other")).withColumn("high", F.greatest("own", "_other")) \
-               .drop("_size", "_other")
+               .drop("_size", "_load", "_other")
 
 
 GROUP = ["bucket", "low", "high"]

@@ -31,7 +31,8 @@ TARGET_RECALL = 0.998  # for pairs just at the minimum similarity
 BRANCHES = 2.0         # tokens that such a pair chooses in common, on average
 SMALL_BUCKET = 100
 MAX_DEPTH = 6          # buckets that are still large are compared block by block
-ALIKE = 0.5            # mean share of a bucket's sets that hold a random token
+ALIKE = 0.5            # mean similarity of a bucket's sets to one of them
+MAX_BROADCAST_BUCKETS = 50_000
 _TOKENS = 64
 _SKETCH_MARGIN = 0.25  # the estimate by 64 tokens may fall so far below the similarity
 
@@ -88,14 +89,12 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
         if large.isEmpty():
             break
         large = large.join(sets, "id")
-        # One token in 20, drawn anew for each bucket, stands for all: how many of the
-        # bucket's sets hold it? A bucket without any such token is split and asked again.
-        some = F.filter("tokens", lambda t: (t != 0) & (F.pmod(F.xxhash64(t, "bucket"), F.lit(20)) == 0))
-        held = (large.select("bucket", "_size", F.explode(some).alias("_t"))
-                .groupBy("bucket", "_size", "_t").agg(F.count(F.lit(1)).cast("double").alias("_f")))
-        alike = stored(held.groupBy("bucket").agg(
-            (F.sum(F.col("_f") * F.col("_f")) / F.sum("_f") / F.first("_size")).alias("_alike"))
-            .filter(F.col("_alike") >= (ALIKE if depth < MAX_DEPTH else 0.0)).select("bucket"))
+        # One member stands for its bucket, drawn anew in each: how much do the others share with it?
+        one = stored(large.groupBy("bucket").agg(F.min_by("tokens", F.xxhash64("id", "bucket")).alias("_one")))
+        shared = F.size(F.array_intersect("tokens", "_one")) / F.size(F.array_union("tokens", "_one"))
+        alike = stored(large.join(bounded(one, MAX_BROADCAST_BUCKETS), "bucket").groupBy("bucket")
+                       .agg(F.avg(shared).alias("_alike"))
+                       .filter(F.col("_alike") >= (ALIKE if depth < MAX_DEPTH else 0.0)).select("bucket"))
         leaves.append(large.join(alike, "bucket", "left_semi").select("bucket", "id"))
         nodes = large.join(alike, "bucket", "left_anti").select(
             "id", F.explode(_choices(F.col("bucket"), F.col("tokens"), min_similarity)).alias("bucket"))
@@ -161,7 +160,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")))
     members = stored(_buckets(sets.select("id", "tokens"), min_similarity).distinct())
     keys = members.groupBy("id").agg(F.array_sort(F.collect_list("bucket")).alias("keys"))
-    rows = dealt(members).join(keys, "id").join(sets.select("id", "copies", "tokens"), "id")
+    rows = dealt(members.join(sets.select("id", "size", "copies", "tokens"), "id"), weight="size").join(keys, "id")
 
     def meeting(group: Rows, a: np.ndarray, b: np.ndarray) -> Rows:
         first = first_meeting(group, a, b)
