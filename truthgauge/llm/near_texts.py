@@ -47,8 +47,8 @@ def runs(recall: float = TARGET_RECALL, branches: float = BRANCHES) -> int:
 
 
 def _sketches(text: Column) -> Column:
-    """Per text: number of shingles, two hashes of the whole set, and its tokens (0 where a range is empty)."""
-    @F.pandas_udf("size int, h1 bigint, h2 bigint, tokens array<int>")
+    """Per text: number of shingles, two hashes of the whole set, and its tokens (0 where a range is empty), also as marks of one byte each."""
+    @F.pandas_udf("size int, h1 bigint, h2 bigint, tokens array<int>, marks binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         texts, rows = ["" if t is None else t for t in texts], []
         edges = (np.arange(_TOKENS, dtype=np.uint64) << np.uint64(58))
@@ -61,8 +61,9 @@ def _sketches(text: Column) -> Column:
                 with np.errstate(over="ignore"):
                     h = np.array([s.sum(dtype=np.uint64), (s ^ (s >> np.uint64(31))).sum(dtype=np.uint64) * np.uint64(31)
                                   + np.bitwise_xor.reduce(s)], np.uint64).view(np.int64)
-                rows.append((len(s), h[0], h[1], tokens))
-        return pd.DataFrame(rows, columns=["size", "h1", "h2", "tokens"])
+                marks = np.where(full, tokens.view(np.uint32) // 2 % 255 + 1, 0).astype(np.uint8)
+                rows.append((len(s), h[0], h[1], tokens, marks.tobytes()))
+        return pd.DataFrame(rows, columns=["size", "h1", "h2", "tokens", "marks"])
     return sketch.asNondeterministic()(text)
 
 
@@ -108,16 +109,17 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
 
 def _sketch_similar(min_similarity: float):
     def similar(group: Rows) -> np.ndarray:
-        tokens = np.stack(group["tokens"])
-        if len(tokens) <= 32:
-            held = tokens != 0
-            equal = ((tokens[:, None] == tokens[None]) & held[None]).sum(axis=2)
+        # Different tokens share a mark now and then, which lets a few more pairs pass.
+        marks = np.frombuffer(b"".join(group["marks"]), np.uint8).reshape(-1, _TOKENS)
+        if len(marks) <= 32:
+            held = marks != 0
+            equal = ((marks[:, None] == marks[None]) & held[None]).sum(axis=2)
             return equal >= (min_similarity - _SKETCH_MARGIN) * np.maximum(1, (held[:, None] | held[None]).sum(axis=2))
-        equal = np.zeros((len(tokens), len(tokens)), np.int16)
+        equal = np.zeros((len(marks), len(marks)), np.uint8)
         either = np.zeros_like(equal)
-        for t in tokens.T:
-            held = t != 0
-            equal += (t[:, None] == t[None, :]) & held[:, None]
+        for m in marks.T.copy():
+            held = m != 0
+            equal += (m[:, None] == m[None, :]) & held[:, None]
             either += held[:, None] | held[None, :]
         return equal >= (min_similarity - _SKETCH_MARGIN) * np.maximum(either, 1)
     return similar
@@ -157,10 +159,13 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     sketched = stored(docs.select("doc_id", _sketches(F.col("text")).alias("s")).select("doc_id", "s.*"))
     same = ["size", "h1", "h2"]
     sets = stored(sketched.filter("size > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")))
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"),
+        F.first("marks").alias("marks")))
     members = stored(_buckets(sets.select("id", "tokens"), min_similarity).distinct())
     keys = members.groupBy("id").agg(F.array_sort(F.collect_list("bucket")).alias("keys"))
-    rows = dealt(members.join(sets.select("id", "size", "copies", "tokens"), "id"), weight="size").join(keys, "id")
+    # Only narrow rows are copied for the blocks; the marks join them afterwards.
+    rows = (dealt(members.join(sets.select("id", "size"), "id"), weight="size").drop("size")
+            .join(keys, "id").join(sets.select("id", "copies", "marks"), "id"))
 
     def meeting(group: Rows, a: np.ndarray, b: np.ndarray) -> Rows:
         first = first_meeting(group, a, b)
