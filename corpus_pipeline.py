@@ -25,7 +25,7 @@ from truthgauge.llm import language_id, near_texts, packing, pii, source_mix
 from truthgauge.llm.frames import stored
 from truthgauge.operators.keys import bounded
 from truthgauge.session import store_dir
-from truthgauge.sources.tables import read_table
+from truthgauge.sources.tables import read_table, remove_folder
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,19 +42,25 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         *[known.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal texts, and one row of each doc_id:
-    that with the least text, then lang, source and n_chars. Rows without a doc_id stay."""
-    classes = near_texts.near_duplicates(docs)
-    dropped = stored(classes.filter("class_id <> doc_id").select("doc_id").distinct())
-    kept = docs.join(bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id: that with the least text, then lang, source and n_chars.
+    Rows without a doc_id stay."""
     repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept
+        return docs
     order = F.struct("text", "lang", "source", "n_chars")
-    single = (kept.join(bounded(repeated), "doc_id", "left_semi").groupBy("doc_id")
+    single = (docs.join(bounded(repeated), "doc_id", "left_semi").groupBy("doc_id")
               .agg(F.min_by(F.struct(*docs.columns), order).alias("row")).select("row.*"))
-    return kept.join(bounded(repeated), "doc_id", "left_anti").select(*docs.columns).unionByName(single)
+    return docs.join(bounded(repeated), "doc_id", "left_anti").select(*docs.columns).unionByName(single)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-equal texts, after rows that repeat a
+    doc_id are reduced to one."""
+    docs = one_row_each(docs)
+    classes = near_texts.near_duplicates(docs)
+    dropped = stored(classes.filter("class_id <> doc_id").select("doc_id"))
+    return docs.join(bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,11 +92,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``. The result of each stage is
-    written to a new folder of the session's store and read from there by the next."""
+    written to a new folder of the session's store and read from there by the next, after
+    which it is removed."""
     folder = f"{store_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{k}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if k:
+            remove_folder(spark, f"{folder}/{k - 1}")
     return docs

@@ -56,6 +56,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself and no longer reads."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
