@@ -31,7 +31,7 @@ TARGET_RECALL = 0.998  # for pairs just at the minimum similarity
 BRANCHES = 2.0         # tokens that such a pair chooses in common, on average
 SMALL_BUCKET = 100
 MAX_DEPTH = 6          # buckets that are still large are compared block by block
-ALIKE = 0.5            # mean similarity of a bucket's sets to one of them
+ALIKE = 0.5            # mean share of their tokens that a bucket's sets have in common with one of them
 MAX_BROADCAST_BUCKETS = 50_000
 _TOKENS = 64
 _SKETCH_MARGIN = 0.25  # the estimate by 64 tokens may fall so far below the similarity
@@ -92,7 +92,7 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
         large = large.join(sets, "id")
         # One member stands for its bucket, drawn anew in each: how much do the others share with it?
         one = stored(large.groupBy("bucket").agg(F.min_by("tokens", F.xxhash64("id", "bucket")).alias("_one")))
-        shared = F.size(F.array_intersect("tokens", "_one")) / F.size(F.array_union("tokens", "_one"))
+        shared = F.size(F.array_intersect("tokens", "_one")) / F.size(F.array_distinct("tokens"))
         alike = stored(large.join(bounded(one, MAX_BROADCAST_BUCKETS), "bucket").groupBy("bucket")
                        .agg(F.avg(shared).alias("_alike"))
                        .filter(F.col("_alike") >= (ALIKE if depth < MAX_DEPTH else 0.0)).select("bucket"))
