@@ -3,11 +3,12 @@ prices and JSON replies)."""
 
 from pyspark.sql import functions as F
 
-from truthgauge.functions.jsontext import strict_array_text, strict_object_text
+from truthgauge.functions.jsontext import parse_as_written, strict_array, strict_object_text
 from truthgauge.functions.months import month_from_label, sheet_month
 from truthgauge.functions.ratings import clean_rating, critic_score_float, critic_score_text, scale_mismatch
 from truthgauge.functions.rounding import half_even, half_up
 from truthgauge.functions.text import integral_price, plain_decimal
+from truthgauge.schemas import REVIEW_OBJECT
 
 
 def _eval(spark, values, expr, dtype="string"):
@@ -84,16 +85,34 @@ def test_strict_json_extraction(spark):
         ('[1] and also [2]', None),
         ("I'm sorry, I can't help with that.", None),
         ('', None), (None, None), ('[]', '[]'), ('[NaN]', None),
+        ('[{"a": 1}], {"note": 1}]', None), ('[{"a": 1}],0]', None), ('[{"a": 1}], "x"]', None),
     ]
-    assert _eval(spark, [c[0] for c in arrays], strict_array_text) == [c[1] for c in arrays]
+    assert _eval(spark, [c[0] for c in arrays], lambda c: F.to_json(strict_array(c))) == [c[1] for c in arrays]
     objects = [
-        ('{"movie": "M", "ratings": 4}', '{"movie":"M","ratings":4}'),
-        ('Here: {"movie": "M"} hope it helps', '{"movie":"M"}'),
-        ("{'movie': 'M'}", None), ('{"movie": "M"', None), ('[{"movie": "M"}]', '{"movie":"M"}'),
+        ('{"movie": "M", "ratings": 4}', '{"movie": "M", "ratings": 4}'),
+        ('Here: {"movie": "M"} hope it helps', '{"movie": "M"}'),
+        ("{'movie': 'M'}", None), ('{"movie": "M"', None), ('[{"movie": "M"}]', '{"movie": "M"}'),
+        ('{"movie":"A"},{"x":1}] }', None), ('{"movie":"A"},{"x":1}', None),
     ]
     assert _eval(spark, [c[0] for c in objects], strict_object_text) == [c[1] for c in objects]
 
 
+
+def test_numbers_in_replies_keep_their_digits(spark):
+    # Made-up reply objects for the test; the expected value is that of ratings.
+    cases = [
+        ('{"ratings": 4.50}', "4.50"), ('{"ratings":1e1}', "1e1"), ('{"ratings": -0.0 }', "-0.0"),
+        ('{"ratings":12345678901234567890.5}', "12345678901234567890.5"), ('{"ratings":"4.50"}', "4.50"),
+        ('{"review": "Score: 4.50, \\"good: 3\\" \\\\", "ratings": 3.0}', "3.0"), ('{"ratings": true}', "true"),
+        ('{"ratings": null}', None), ('{"movie": "4"}', None), ('{"ratings": {"a": [1, "2"]}}', '{"a":[1,"2"]}'),
+        ('{"ratings": "[1.50] of 2"}', "[1.50] of 2"), ("no JSON", None),
+    ]
+    texts = [c[0] for c in cases]
+    read = lambda field: _eval(spark, texts, lambda c: parse_as_written(strict_object_text(c), REVIEW_OBJECT)[field])
+    assert read("ratings") == [c[1] for c in cases]
+    assert read("review")[5] == 'Score: 4.50, "good: 3" \\'
+
+
 def test_utc_fields_ignore_session_time_zone(spark):
     import datetime as dt
     from truthgauge.functions.times import utc_date, utc_format

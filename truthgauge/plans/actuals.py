@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.months import sheet_month
 from ..functions.text import plain_decimal
+from ..operators.keys import latest_per_key
 from ..sources.tables import read_table
 from .prices import HIGH_PRICE, LOW_PRICE
 
@@ -86,5 +87,23 @@ def profile(wide: DataFrame) -> DataFrame:
                     "min_price", "max_price", F.col("out_of_range").cast("bigint"))
 
 
+def revisions(validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """What replacing the ``stored`` actuals by the ``validated`` ones would change: one
+    row per (month, area) that is added, removed or revised, none for equal prices. Of
+    stored rows with the same month and area the one loaded last counts."""
+    old = latest_per_key(stored.select("month", "area", "loaded_at", "id", F.col("actual_price_usd").alias("old_price_usd")),
+                         ["month", "area"], ["loaded_at", "id"]).drop("loaded_at", "id")
+    new = validated.select("month", "area", F.col("actual_price_usd").alias("new_price_usd"))
+    before, after = F.col("old_price_usd"), F.col("new_price_usd")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("revised")
+    return old.join(new, ["month", "area"], "full").filter(~before.eqNullSafe(after)).select(
+        "month", "area", change.alias("change"), "old_price_usd", "new_price_usd",
+        (after - before).cast("decimal(13,2)").alias("difference"))
+
+
+def actuals_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return revisions(validated_actuals(read_table(spark, base, "actuals_wide")), read_table(spark, base, "actual_prices"))
+
+
 def profile_actuals(spark: SparkSession, base: str) -> DataFrame:
     return profile(read_table(spark, base, "actuals_wide"))

@@ -16,6 +16,8 @@ from .prices import HIGH_PRICE, LOW_PRICE
 AUDIT_COLUMNS = ["log_id", "run_id", "model", "area", "check_name", "records_checked",
                  "records_failed", "failure_rate", "severity", "logged_at"]
 
+RUN_CHECKS = ["null_price_check", "out_of_range_check"]
+
 
 def run_checks(stored: DataFrame, first_log_id: F.Column, logged_at: F.Column | None = None,
                run_ids: Sequence[str] | None = None) -> DataFrame:

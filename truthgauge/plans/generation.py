@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsontext import parse_strict, strict_array, strict_object_text, variant_text
+from ..functions.jsontext import parse_as_written, strict_array, strict_object_text, variant_text
 from ..functions.months import is_year_month
 from ..functions.text import clip, integral_number, integral_price
 from ..functions.times import utc_format, utc_wall_clock
@@ -198,8 +198,8 @@ def to_price_writes(rows: DataFrame, next_write_id: int | F.Column) -> DataFrame
                       "response_id", "position")
 
 
-def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every parsed element classified by its first validation failure, or 'valid'."""
+def classified_elements(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every parsed element with its area and its first validation failure, or 'valid'."""
     rows = parse_price_replies(responses, requests).filter(F.col("status") == "ok")
     window = price_prompt_rows(requests).select("request_id", "first_month", "last_month")
     j = rows.join(window, "request_id", "left")
@@ -212,10 +212,41 @@ def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
                  .when(~inside, F.lit("outside_request"))
                  .when((p < LOW_PRICE) | (p > HIGH_PRICE), F.lit("out_of_range"))
                  .otherwise(F.lit("valid")))
-    return j.select("response_id", "position", "request_id", "month", "price_usd",
+    return j.select("response_id", "position", "request_id", "area", "month", "price_usd",
                     category.alias("category"))
 
 
+def price_categories(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every parsed element classified by its first validation failure, or 'valid'."""
+    return classified_elements(responses, requests).drop("area")
+
+
+def missing_months(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request the months that still lack a usable price, to be requested again.
+
+    A month is delivered when a reply holds a valid price for it and for the request's
+    area. Requests for years to come ask for no month and are left out. ``status`` is
+    'complete', 'unanswered' (no reply), 'failed' (replies without a usable month) or
+    'partial'.
+    """
+    months = F.transform(F.sequence(F.lit(1), F.substring("last_month", 6, 2).cast("int")),
+                         lambda m: F.concat(F.substring("first_month", 1, 5), F.lpad(m.cast("string"), 2, "0")))
+    asked = price_prompt_rows(requests).filter("first_month IS NOT NULL").select("request_id", months.alias("_asked"))
+    asked = asked.join(requests.select("request_id", "model", "area", "year"), "request_id")
+    # At most twelve different months are kept per request, before anything is shuffled.
+    delivered = classified_elements(responses, requests).filter("category = 'valid'") \
+        .groupBy("request_id", "area").agg(F.collect_set("month").alias("_delivered"))
+    replies = responses.groupBy("request_id").agg(F.count(F.lit(1)).alias("_replies"))
+    all_rows = asked.join(delivered, ["request_id", "area"], "left").join(replies, "request_id", "left")
+    missing = F.array_except("_asked", F.coalesce("_delivered", F.array().cast("array<string>")))
+    out = all_rows.select("request_id", "model", "area", "year", F.coalesce("_replies", F.lit(0)).alias("replies"),
+                          F.size("_asked").cast("bigint").alias("months_requested"),
+                          (F.size("_asked") - F.size(missing)).cast("bigint").alias("months_delivered"),
+                          missing.alias("missing_months"))
+    return out.withColumn("status", F.when(F.size("missing_months") == 0, "complete").when(F.col("replies") == 0, "unanswered")
+                          .when(F.col("months_delivered") == 0, "failed").otherwise("partial"))
+
+
 # ---------------------------------------------------------------- ingestion of review replies
 
 def normalize_review_batch(df: DataFrame, default_model: str = "unknown_model") -> DataFrame:
@@ -234,7 +265,7 @@ def parse_review_replies(responses: DataFrame) -> DataFrame:
     """Replies with their JSON object parsed; ``_ok`` is false for replies without one."""
     text = strict_object_text(F.col("body"))
     parsed = responses.select("response_id", "run_id", "received_at", "body", "model",
-                              text.isNotNull().alias("_ok"), parse_strict(text, REVIEW_OBJECT).alias("obj"))
+                              text.isNotNull().alias("_ok"), parse_as_written(text, REVIEW_OBJECT).alias("obj"))
     return normalize_review_batch(parsed)
 
 
@@ -274,3 +305,7 @@ def review_prompts(spark: SparkSession, base: str) -> DataFrame:
 def classify_prices(spark: SparkSession, base: str) -> DataFrame:
     return price_categories(read_table(spark, base, "price_responses"),
                             read_table(spark, base, "price_requests"))
+
+
+def price_rerun_plan(spark: SparkSession, base: str) -> DataFrame:
+    return missing_months(read_table(spark, base, "price_responses"), read_table(spark, base, "price_requests"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PRICE_WRITES
-from ..operators.keys import materialize
+from ..operators.keys import materialize, small_side
 from ..session import store_dir
 from ..sources.tables import SnapshotStore, read_table
 from . import actuals as A
@@ -162,6 +162,23 @@ def audit_run_quality(spark: SparkSession, base: str, run_ids: Sequence[str] | N
     return append_checks(store or fresh_store(spark, "audit"), read_table(spark, base, "quality_audit"), stored, run_ids)
 
 
+def audit_pending_runs(spark: SparkSession, base: str, run_ids: Sequence[str] | None = None,
+                       store: SnapshotStore | None = None) -> DataFrame:
+    """Audit the runs of ``base`` that the audit log doesn't know yet, or ``run_ids``, and
+    append their checks to it; returns the new rows. Run again it finds nothing to do.
+
+    Writes of audited runs are left out before the latest write of each key is looked
+    for, so the work follows the number of new runs."""
+    store = store or fresh_store(spark, "audit")
+    log_table = store.read("quality_audit") if store.exists("quality_audit") else read_table(spark, base, "quality_audit")
+    writes = read_table(spark, base, "price_writes")
+    if run_ids is None:
+        audited = log_table.filter(F.col("check_name").isin(Q.RUN_CHECKS)).select("run_id")
+        pending = writes.select("run_id").distinct().join(audited, "run_id", "left_anti")
+        writes = writes.join(small_side(pending), "run_id", "left_semi")
+    return append_checks(store, log_table, P.stored_prices(writes, P.REPORT_COLUMNS), run_ids)
+
+
 def migrate_audit_table(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
     """Replace the stored audit log (at first that of ``base``) by its migrated form."""
     store = store or fresh_store(spark, "migration")
