@@ -47,6 +47,16 @@ def test_archives_round_trip(spark):
             assert found[i].record_type == "response" and bytes(found[i].payload) == (html or "").encode()
 
 
+
+def test_large_page_ids_stay_exact(spark):
+    low = 1152921504606846977  # beyond what a double holds exactly
+    rows = [(low, "u", "x" * 200), (low + 2, "u", "x" * 200), (low + 5, None, "y")]
+    path = tempfile.mkdtemp(prefix="warc-", dir="/tmp") + "/archives"
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), path)
+    assert {(r.page_id, r.refers_to) for r in warc.read_archives(spark, path).collect()} == {
+        (low, None), (low + 2, low), (low + 5, None)}
+
+
 def _check_packing(rows, size):
     sequences = defaultdict(list)
     for r in rows:

@@ -203,6 +203,38 @@ def test_source_mix_reaches_targets(spark):
     assert source_mix.mixed(docs).count() == sum(r.copies for r in out)
 
 
+
+def test_documents_are_drawn_by_their_size(spark):
+    """Two made-up sources: of the first a third of the words is drawn, of the second nothing is left over."""
+    sizes = [5, 10, 20, 40, 500]
+    rows = [(i, "w " * sizes[i % 5], "a", None, "x") for i in range(10_000)] + [(-i, "w " * 115, "b", None, "x") for i in range(1, 10_001)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("size", F.lit("other"))
+    out = source_mix.copies(docs, weights=(1.0, 2.0))
+    assert out.columns == ["doc_id", "text", "source", "lang", "n_chars", "size", "source_size", "target", "copies"]
+    share = {r.size: r.share for r in out.filter("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).collect()}
+    # 2000 documents of each size: the rest, two thirds of all words, splits by size squared.
+    rest, squares = 2000 * sum(sizes) * 2 / 3, 2000 * sum(n * n for n in sizes)
+    rate = rest / squares
+    if rate * 500 >= 1:
+        rate = (rest - 2000 * 500) / (squares - 2000 * 500 ** 2)
+    for n in sizes:
+        assert share[n] == pytest.approx(min(1.0, rate * n), abs=0.04)
+
+
+def test_rules_earn_their_weight(spark):
+    """Made-up votes: the last rule objects to a quarter of all texts, otherwise flawless
+    ones; the first objects to few, with or without others."""
+    votes = lambda *bad: [-1 if k in bad else 1 for k in range(6)]
+    rows = [votes()] * 680 + [votes(5)] * 250 + [votes(0)] * 30 + [votes(0, 1, 2)] * 40
+    model = quality_rules.estimate(spark.createDataFrame([(v,) for v in rows], "votes array<int>"), 6)
+    cases = spark.createDataFrame([(k, v) for k, v in enumerate([votes(), votes(5), votes(0), votes(0, 1, 2), [0] * 6])],
+                                  "id int, votes array<int>")
+    p = [r.p for r in cases.orderBy("id").select(model.probability(F.col("votes")).alias("p")).collect()]
+    assert p[0] > 0.9 and p[1] > 0.5 and p[2] < 0.5 and p[3] < 0.01 and p[4] > 0.5
+    nothing = quality_rules.estimate(cases.select("votes").limit(0), 6)
+    assert 0 < nothing.good < 1
+
+
 def test_language_and_quality_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     test = F.crc32(F.col("doc_id").cast("string")) % 4 == 0

@@ -58,6 +58,10 @@ class Grams:
         out = np.add.reduceat(values, self._bounds, dtype=np.float64)[::2]
         return np.where(self.lengths > 0, out, 0.0)
 
+    def inside(self, ids: np.ndarray) -> np.ndarray:
+        """The ids that start inside any text, which leaves out the blanks between them."""
+        return np.concatenate([ids[a:b] for a, b in self._bounds.reshape(-1, 2)])
+
     def of(self, i: int, ids: np.ndarray) -> np.ndarray:
         """The ids that start inside text ``i``."""
         return ids[self._bounds[2 * i]:self._bounds[2 * i + 1]]

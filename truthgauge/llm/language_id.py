@@ -90,7 +90,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, smoothin
                 for part in slices(texts):
                     grams = _grams(texts[part])
                     for n in ORDERS:
-                        counts += np.bincount(grams.ids(n, BITS), minlength=1 << BITS)
+                        counts += np.bincount(grams.inside(grams.ids(n, BITS)), minlength=1 << BITS)
         yield pd.DataFrame({"lang": list(total), "counts": [c.tobytes() for c in total.values()]})
 
     counts = {k: np.full(1 << BITS, smoothing) for k in languages}

@@ -124,18 +124,20 @@ class RuleModel:
         return 1 / (1 + F.exp(-odds))
 
 
-# Rules are written so that they seldom object to good documents, while a bad
-# document breaks some rules, not all. Estimates stay within these limits, so that a
-# rule whose objections are rare or stand alone still counts.
-_ON_GOOD, _ON_BAD = (0.0005, 0.002), (0.1, 0.95)
+# What is believed before any document is seen: rules seldom object to good documents,
+# while a bad document breaks some of them. Each belief counts as much as so many times
+# the documents at hand. A rule that objects to a few percent of documents, mostly alone,
+# keeps its weight; one that objects to a fifth of otherwise clean ones loses it.
+_GOOD, _ON_GOOD, _ON_BAD = 0.8, 0.001, 0.25
+_TRUST_GOOD, _TRUST_ON_GOOD, _TRUST_ON_BAD = 10.0, 3.0, 1.0
 
 
-def estimate(votes: DataFrame, n_rules: int, rounds: int = 8) -> RuleModel:
+def estimate(votes: DataFrame, n_rules: int, rounds: int = 30) -> RuleModel:
     """Expectation maximisation over the column ``votes``: an array of one vote per rule,
     a row per document."""
     patterns = stored(votes.groupBy("votes").agg(F.count(F.lit(1)).alias("_n")).coalesce(1))
-    within = lambda x, limits: min(max(x, limits[0]), limits[1])
-    model = RuleModel(0.8, [(0.001, 0.25)] * n_rules)
+    share = lambda part, whole, prior, weight: (part + weight * prior) / (whole + weight)
+    model = RuleModel(_GOOD, [(_ON_GOOD, _ON_BAD)] * n_rules)
     for _ in range(rounds):
         by_rule = patterns.select("_n", model.probability(F.col("votes")).alias("_p"),
                                   F.posexplode("votes").alias("rule", "vote"))
@@ -147,9 +149,10 @@ def estimate(votes: DataFrame, n_rules: int, rounds: int = 8) -> RuleModel:
             F.sum(F.when(objects, bad).otherwise(0.0)).alias("objects_bad")).collect())  # a row per rule
         if not rows:
             return model  # no documents
-        model = RuleModel(within(rows[0].good / (rows[0].good + rows[0].bad), (0.05, 0.95)),
-                          [(within(r.objects_good / (r.votes_good or 1.0), _ON_GOOD),
-                            within(r.objects_bad / (r.votes_bad or 1.0), _ON_BAD)) for r in rows])
+        n = rows[0].good + rows[0].bad
+        model = RuleModel(share(rows[0].good, n, _GOOD, _TRUST_GOOD * n),
+                          [(share(r.objects_good, r.votes_good, _ON_GOOD, _TRUST_ON_GOOD * n),
+                            share(r.objects_bad, r.votes_bad, _ON_BAD, _TRUST_ON_BAD * n)) for r in rows])
     return model
 
 

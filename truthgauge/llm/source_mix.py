@@ -2,9 +2,10 @@
 
 A source's target is its share of the mix in words. A document first gets as many
 whole copies as the target holds its source (``target // source size``). What is left
-of the target is drawn without repetition: documents are ranked by the odds of a
-repeatable random number divided by the odds of their inclusion, and those of lowest
-rank are taken until the remaining words are reached.
+of the target is drawn without repetition, with a probability for each document that
+grows with its size. Documents whose probability reaches 1 are certain. The others are
+ranked by the odds of a repeatable random number divided by the odds of their inclusion,
+and those of lowest rank are taken until the remaining words are reached.
 """
 
 from __future__ import annotations
@@ -53,6 +54,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     return rows.select("source", "source_size", target.alias("target"))
 
 
+def inclusion_rates(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source the probability of inclusion for each word of a document's size, so that
+    the expected words of all draws are those that remain (``_rest``).
+
+    Documents above some size are certain and bring all their words; the smaller ones
+    share what is left. That size is the largest at which the rate leaves a probability
+    below 1. Only the distinct sizes of a source are put in order."""
+    words = (F.col("_n") * F.col("size")).cast("double")
+    sizes = _with_source(sized.filter("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("_n")),
+                         sources.select("source", "_rest")).filter("_rest > 0")
+    up = Window.partitionBy("source").orderBy("size")
+    larger = F.sum(words).over(Window.partitionBy("source").orderBy(F.desc("size"))) - words
+    rate = (F.col("_rest") - larger) / F.sum(words * F.col("size")).over(up)
+    return stored(sizes.select("source", "size", rate.alias("_r")).groupBy("source").agg(
+        F.coalesce(F.max_by("_r", F.when(F.col("_r") * F.col("size") < 1, F.col("size"))), F.lit(1.0)).alias("_rate")))
+
+
 def source_cuts(sized: DataFrame, weights: tuple[float, ...], max_copies: int, seed: str) -> DataFrame:
     """Per source of ``sized`` (doc_id, source, size): its size and target, the whole
     copies, the words that remain, and up to which rank documents are drawn for them."""
@@ -60,6 +78,7 @@ def source_cuts(sized: DataFrame, weights: tuple[float, ...], max_copies: int, s
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size") + F.lit(1e-12)), F.lit(0)).cast("bigint")
     rest = F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0))
     sources = stored(sources.withColumn("_whole", whole).withColumn("_rest", rest))
+    sources = stored(_with_source(sources, inclusion_rates(sized, sources)))
     rows = _ranked(_with_source(sized, sources), seed).filter("_rest > 0 AND size > 0")
     cells = rows.groupBy("source", "_cell").agg(F.sum("size").alias("_words"), F.first("_rest").alias("_rest"))
     before = F.sum("_words").over(Window.partitionBy("source").orderBy("_cell")) - F.col("_words")
@@ -75,7 +94,7 @@ def source_cuts(sized: DataFrame, weights: tuple[float, ...], max_copies: int, s
 
 
 def _ranked(rows: DataFrame, seed: str) -> DataFrame:
-    rank = pareto_rank(unit_hash(F.col("doc_id"), F.lit(seed)), F.try_divide("_rest", "source_size"))
+    rank = pareto_rank(unit_hash(F.col("doc_id"), F.lit(seed)), F.col("_rate") * F.col("size"))
     # Ranks lie in [0, infinity); r / (1 + r) brings them into [0, 1) in the same order.
     return rows.withColumn("_rank", rank) \
                .withColumn("_cell", F.floor(F.col("_rank") / (1 + F.col("_rank")) * RANK_CELLS).cast("int"))
@@ -95,22 +114,25 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: in
     The new columns are size (words), source_size, target and copies. Reruns agree:
     the random numbers are hashes of doc_id and ``seed``, so rows that repeat a doc_id
     are taken or left together. A NULL text has size 0; documents of size 0 are never
-    drawn and only get their source's whole copies.
+    drawn and only get their source's whole copies. Columns of ``docs`` that are named
+    like a new one are replaced.
     """
-    size = word_count(F.col("text"))
+    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    docs, size = docs.select(*names), word_count(F.col("text"))
     sized = stored(docs.select("doc_id", "source", size.alias("size")))
     rows = _ranked(_with_source(docs.withColumn("size", size), source_cuts(sized, weights, max_copies, seed)), seed)
     drawn = ((F.col("_rest") > 0) & (F.col("size") > 0)
              & ((F.col("_cell") < F.col("_last_cell"))
                 | ((F.col("_cell") == F.col("_last_cell")) & (F.struct("_rank", "doc_id") <= F.col("_cut")))))
     number = F.col("_whole") + F.coalesce(drawn, F.lit(False)).cast("bigint")
-    return rows.withColumn("copies", number).select(*docs.columns, "size", "source_size", "target", "copies")
+    return rows.withColumn("copies", number).select(*names, "size", "source_size", "target", "copies")
 
 
 def pareto_rank(random: Column, inclusion: Column) -> Column:
-    """Odds of ``random`` over the odds of ``inclusion``; the lowest ranks are taken."""
+    """Odds of ``random`` over the odds of ``inclusion``; the lowest ranks are taken, and
+    those whose inclusion is certain come first."""
     odds = F.try_divide(inclusion, 1 - inclusion)
-    return F.coalesce(F.try_divide(random / (1 - random), odds), F.lit(1e18))
+    return F.when(inclusion >= 1, 0.0).otherwise(F.coalesce(F.try_divide(random / (1 - random), odds), F.lit(1e18)))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:

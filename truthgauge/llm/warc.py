@@ -135,12 +135,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     def records(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            same = pdf["same_as"].astype("Int64")
             yield pd.DataFrame({"record": [
-                r for i, url, html, of in zip(pdf["page_id"], pdf["url"], pdf["html"], same)
-                for r in page_records(int(i), url, html.encode("utf-8", "surrogatepass"), None if of is pd.NA else int(of))]})
+                r for i, url, html, of in zip(pdf["page_id"], pdf["url"], pdf["html"], pdf["same_as"])
+                for r in page_records(int(i), url, html.encode("utf-8", "surrogatepass"), None if of is None else int(of))]})
 
-    written = with_duplicates(pages).mapInPandas(records, "record binary")
+    # As a number, a column with NULLs would reach pandas in floating point and lose digits.
+    written = with_duplicates(pages).withColumn("same_as", F.col("same_as").cast("string")).mapInPandas(records, "record binary")
     (written.select(F.col("record").cast("string")).write.option("lineSep", _END).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
