@@ -73,6 +73,19 @@ def validation(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> Dat
                       "critic_n", (F.col("generated_mean") - F.col("critic_mean")).alias("delta"))
 
 
+def agreement(reviews: DataFrame, movies: DataFrame, critics: DataFrame, within: float = 1.0) -> DataFrame:
+    """Per catalogue title: the share of generated ratings at most ``within`` away from the
+    mean critic score. A film's ratings are counted per value first, so a film with very
+    many reviews sends few rows."""
+    titles = _titles(movies)
+    gen = _generated_values(reviews).groupBy("_key", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    crit = _critic_values(critics).groupBy("link").agg(F.avg("critic_score").alias("critic_mean"))
+    near = F.abs(F.col("rating") - F.col("critic_mean")) <= within + 1e-9
+    out = crit.join(titles, "link").join(gen, "_key").groupBy("movie_title", "link", "critic_mean").agg(
+        F.sum("_n").alias("generated_n"), F.sum(F.when(near, F.col("_n")).otherwise(0)).alias("within_one"))
+    return out.withColumn("agreement", F.col("within_one") / F.col("generated_n"))
+
+
 def aligned(reviews: DataFrame, movies: DataFrame, critics: DataFrame) -> DataFrame:
     """Generated ratings and critic scores of each title paired by arrival position.
 
@@ -122,3 +135,8 @@ def critic_validation(spark: SparkSession, base: str) -> DataFrame:
 def align_entries(spark: SparkSession, base: str) -> DataFrame:
     return aligned(read_table(spark, base, "generated_reviews"), read_table(spark, base, "movies"),
                    read_table(spark, base, "critic_reviews"))
+
+
+def critic_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return agreement(read_table(spark, base, "generated_reviews"), read_table(spark, base, "movies"),
+                     read_table(spark, base, "critic_reviews"))

@@ -40,7 +40,7 @@ def _ape() -> Column:
     return F.try_divide(F.abs(_a() - _p()), _a()) * F.lit(100.0)
 
 
-def _bias_label(bias: Column) -> Column:
+def bias_label(bias: Column) -> Column:
     return (F.when(bias > 0, F.lit("LLM_UNDERSHOOTS"))
              .when(bias < 0, F.lit("LLM_OVERSHOOTS"))
              .otherwise(F.lit("NEUTRAL")))
@@ -120,7 +120,7 @@ def model_leaderboard(matches: DataFrame) -> DataFrame:
                     F.col("total_predictions").cast("bigint"),
                     half_up(F.col("_mape"), 2).alias("overall_mape_pct"),
                     half_up(F.col("_bias"), 0).alias("avg_bias_dollars"),
-                    _bias_label(F.col("_bias")).alias("bias_direction"),
+                    bias_label(F.col("_bias")).alias("bias_direction"),
                     rank.cast("int").alias("accuracy_rank"))
 
 
@@ -236,7 +236,7 @@ KPI_VIEWS = {
 
 def register_kpi_views(stored: DataFrame, actual: DataFrame) -> dict[str, DataFrame]:
     """Publish the seven KPI reports as temporary views under their view names."""
-    matches = match_prices(stored, actual)
+    matches = materialize(match_prices(stored, actual))  # six of the reports read them
     views = {name: fn(matches) for name, fn in KPI_VIEWS.items()}
     views["vw_kpi_run_quality"] = run_quality(stored)
     for name, df in views.items():

@@ -1,5 +1,5 @@
-"""Release generated prices for use: one monthly series per model and area, with every
-unfit price set aside and the reason for it."""
+"""Release generated data for use, with every unfit row set aside and the reason for it:
+prices as one monthly series per model and area, reviews as one clean table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from ..functions.months import is_year_month
 from ..operators.keys import materialize
 from ..sources.tables import SnapshotStore, read_table
 from . import prices as P
+from . import reviews as R
 from .jobs import fresh_store
 
 
@@ -52,3 +53,42 @@ def release_prices(store: SnapshotStore, writes: DataFrame) -> DataFrame:
 def release_price_series(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
     """Release the prices of the write log of ``base``; returns the released series."""
     return release_prices(store or fresh_store(spark, "release"), read_table(spark, base, "price_writes"))
+
+
+REVIEW_COLUMNS = ["review_id", "run_id", "model", "link", "movie_title", "rating", "review_text", "inserted_at"]
+
+
+def judged_reviews(reviews: DataFrame, movies: DataFrame) -> DataFrame:
+    """Reviews with their rating, their film (``link`` and ``film``, the title's first
+    catalogue row) and ``reason``: the first reason to reject the review, else NULL.
+
+    unknown_film; the rating's category unless it is valid; no_text; and repeated for
+    exact copies of a review with a smaller id.
+    """
+    films = movies.groupBy(R.title_key(F.col("movie_title")).alias("_key")).agg(
+        F.min(F.struct("seq", "link", "movie_title")).alias("_film"))
+    text = F.coalesce("review_text", F.lit(""))
+    # NULLs are told apart from empty texts by a leading mark.
+    same = F.sha2(F.to_json(F.array(*[F.concat(F.lit("="), c) for c in ("run_id", "model", "movie_title", "ratings", "review_text")])), 256)
+    rows = R.with_rating(reviews).select("*", R.title_key(F.col("movie_title")).alias("_key"), same.alias("_same"))
+    first = rows.groupBy("_same").agg(F.min("review_id").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    category = R.rating_category(F.col("ratings"), F.col("rating"))
+    reason = (F.when(F.col("_film").isNull(), "unknown_film").when(category != "valid", category)
+              .when(~text.rlike("[^ \\t\\n\\r\\f\\x0B]"), "no_text").when(F.col("review_id") > F.col("_first"), "repeated"))
+    return rows.join(films, "_key", "left").join(first, "_same", "left").select(
+        *reviews.columns, "rating", F.col("_film.link").alias("link"), F.col("_film.movie_title").alias("film"), reason.alias("reason"))
+
+
+def release_clean_reviews(store: SnapshotStore, reviews: DataFrame, movies: DataFrame) -> DataFrame:
+    """Judge every review once, store the released ones in 'clean_reviews' under their
+    catalogue title and all others with their reason in 'rejected_reviews'."""
+    judged = materialize(judged_reviews(reviews, movies))
+    store.write("rejected_reviews", judged.filter("reason IS NOT NULL").drop("link", "film"))
+    store.write("clean_reviews", judged.filter("reason IS NULL").withColumn("movie_title", F.col("film")).select(*REVIEW_COLUMNS))
+    return store.read("clean_reviews")
+
+
+def release_reviews(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Release the generated reviews of ``base``; returns the clean ones."""
+    return release_clean_reviews(store or fresh_store(spark, "release"), read_table(spark, base, "generated_reviews"),
+                                 read_table(spark, base, "movies"))
