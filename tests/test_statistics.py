@@ -226,3 +226,21 @@ def test_shapiro_wilk_matches_plain_python(spark):
         w, p = _swilk_python(vals)
         assert got[g].w == pytest.approx(w, rel=1e-9), g
         assert got[g].p_value == pytest.approx(p, rel=1e-6, abs=1e-12), g
+
+
+def test_rank_tests_spread_a_large_group(spark):
+    """One group of 20,000 made-up values beside a small one: no window holds a group, and the
+    figures are those of the values alone."""
+    rng = np.random.default_rng(3)
+    values = np.round(rng.normal(size=20_000), 3)
+    rows = [("large", float(v)) for v in values] + [(None, float(v)) for v in values[:50]]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    d = {r.g: r.d for r in dist.ks_normal(df, "x", ["g"]).collect()}
+    assert d["large"] == pytest.approx(_ks_d(values.tolist())) and d[None] == pytest.approx(_ks_d(values[:50].tolist()))
+    points = dist.qq_points(df, "x", ["g"])
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "Window [" not in plan.replace("Window [sum(_size", "")
+    large = points.filter("g = 'large'").orderBy("i").collect()
+    assert [r.ordered for r in large] == sorted(values.tolist()) and [r.i for r in large] == list(range(1, 20_001))
+    w = {r.g: r.w for r in dist.shapiro_wilk(df, "x", ["g"]).collect()}
+    assert w["large"] > 0.999 and w[None] > 0.9

@@ -4,8 +4,8 @@ kernel densities, normal Q-Q points, Shapiro-Wilk and Kolmogorov-Smirnov tests.
 Each operator takes a frame, the value column and the group columns, and returns
 one table for all groups at once. Group statistics (one row per group) are
 joined back to the values; counts and sums use partial aggregation, so a group
-holding a large share of the rows is still reduced map-side. The rank-based
-tests number the values inside each group with a window partitioned by group.
+holding a large share of the rows is still reduced map-side. The rank-based tests
+number the values over range partitions, so a large group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.kolmogorov import ks_pvalue_udf
 from ..functions.normal import norm_cdf, norm_pdf, norm_ppf, poly
 from .keys import bounded, join_null_safe, materialize, small_side
+from .ordering import group_position
 
 
 def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -182,18 +183,14 @@ def kde(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> Data
 
 
 def _ranked(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Values with i (1-based rank in ascending order) and n per group.
+    """Values with i (1-based rank in ascending order) and n per group."""
+    return group_position(_values(df, value, by), by, ["_x"], "i", "n").withColumn("i", F.col("i") + 1)
 
-    The window holds one group's values in one task. The rank-based tests are
-    meant for aggregated series (one value per group and month, as the reports
-    use them), whose groups stay small however large the raw tables grow; for
-    per-group positions over raw rows use ``operators.ordering.group_position``.
-    """
-    by = list(by)
-    vals = _values(df, value, by)
-    w = Window.partitionBy(*by).orderBy("_x")
-    return (vals.withColumn("i", F.row_number().over(w).cast("bigint"))
-                .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*by))))
+
+def _with_group(rows: DataFrame, by: Sequence[str], **statistics: Column) -> DataFrame:
+    """Add statistics of each group to its rows."""
+    groups = rows.groupBy(*by).agg(*[c.alias(name) for name, c in statistics.items()])
+    return join_null_safe(rows, small_side(groups), by)
 
 
 def qq_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -210,16 +207,13 @@ def qq_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
             .when(F.col("i") == 1, F.lit(1.0) - last)
             .otherwise((F.col("i") - F.lit(0.3175)) / (n + F.lit(0.365))))
     pts = r.withColumn("theoretical", norm_ppf(pos)).withColumnRenamed("_x", "ordered")
-    grp = Window.partitionBy(*by)
-    defined = (F.col("n") > 1) & (F.min("ordered").over(grp) < F.max("ordered").over(grp))
-    slope = F.regr_slope("ordered", "theoretical").over(grp)
-    icpt = F.regr_intercept("ordered", "theoretical").over(grp)
     # Pearson's r written out: Spark's corr divides by zero for constant values.
-    corr = F.try_divide(F.covar_pop("ordered", "theoretical").over(grp),
-                        F.sqrt(F.var_pop("ordered").over(grp) * F.var_pop("theoretical").over(grp)))
+    corr = F.try_divide(F.covar_pop("ordered", "theoretical"), F.sqrt(F.var_pop("ordered") * F.var_pop("theoretical")))
     # The line is undefined (NULL) for one value or constant values.
-    return pts.select(*by, "i", "theoretical", "ordered", F.when(defined, slope).alias("slope"),
-                      F.when(defined, icpt).alias("intercept"), F.when(defined, corr).alias("r"))
+    defined = lambda c: F.when((F.count(F.lit(1)) > 1) & (F.min("ordered") < F.max("ordered")), c)
+    pts = _with_group(pts, by, slope=defined(F.regr_slope("ordered", "theoretical")),
+                      intercept=defined(F.regr_intercept("ordered", "theoretical")), r=defined(corr))
+    return pts.select(*by, "i", "theoretical", "ordered", "slope", "intercept", "r")
 
 
 # Royston (1995), AS R94: coefficients in ascending powers.
@@ -242,13 +236,10 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     r = _ranked(df, value, by)
     n = F.col("n").cast("double")
     m = norm_ppf((F.col("i") - F.lit(0.375)) / (n + F.lit(0.25)))
-    grp = Window.partitionBy(*by)
-    r = r.withColumn("_m", m).withColumn("_S", F.sum(F.col("_m") * F.col("_m")).over(grp))
     # The quantiles of the two largest values are those of their own rows.
     u = F.lit(1.0) / F.sqrt(n)
-    r = (r.withColumn("_mn", F.max("_m").over(grp))
-          .withColumn("_mn1", F.max(F.when(F.col("i") == F.col("n") - 1, F.col("_m"))).over(grp))
-          .withColumn("_rs", F.sqrt(F.col("_S"))))
+    r = _with_group(r.withColumn("_m", m), by, _S=F.sum(F.col("_m") * F.col("_m")), _mn=F.max("_m"),
+                    _mn1=F.max(F.when(F.col("i") == F.col("n") - 1, F.col("_m")))).withColumn("_rs", F.sqrt(F.col("_S")))
     r = (r.withColumn("_an", F.try_divide(F.col("_mn"), F.col("_rs")) + poly(u, SW_C1))
           .withColumn("_an1", F.try_divide(F.col("_mn1"), F.col("_rs")) + poly(u, SW_C2)))
     m_n, m_n1, a_n, a_n1 = F.col("_mn"), F.col("_mn1"), F.col("_an"), F.col("_an1")
@@ -296,16 +287,10 @@ def ks_normal(df: DataFrame, value: str, by: Sequence[str], standardize: bool =
     deviation then get NULL d and p_value. Columns: by..., n, d, p_value.
     """
     by = list(by)
-    vals = _values(df, value, by)
-    if standardize:
-        grp = Window.partitionBy(*by)
-        mean = F.avg("_x").over(grp)
-        sd = F.stddev_samp("_x").over(grp)
-        vals = vals.withColumn("_sd", sd).withColumn(
-            "_x", F.when(F.col("_sd") > 0, F.try_divide(F.col("_x") - mean, F.col("_sd"))))
-    w = Window.partitionBy(*by).orderBy(F.col("_x").asc_nulls_last())
-    ranked = (vals.withColumn("i", F.row_number().over(w))
-                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*by))))
+    ranked = _ranked(df, value, by)
+    if standardize:  # which leaves the order as it is
+        ranked = _with_group(ranked, by, _mean=F.avg("_x"), _sd=F.stddev_samp("_x"))
+        ranked = ranked.withColumn("_x", F.when(F.col("_sd") > 0, F.try_divide(F.col("_x") - F.col("_mean"), F.col("_sd"))))
     n = F.col("n").cast("double")
     f = norm_cdf(F.col("_x"))
     gap = F.greatest(F.col("i") / n - f, f - (F.col("i") - 1) / n)

@@ -75,8 +75,9 @@ def trailing_mean(df: DataFrame, value: str, position: str, width: int, name: st
 
 
 def group_position(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                   name: str = "position") -> DataFrame:
-    """Add ``name``: the 0-based position of each row within its group in ``order``.
+                   name: str = "position", size: str | None = None) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its group in ``order``, and
+    with ``size`` the number of rows of the group under that name.
 
     Unlike a window partitioned by group, a group holding a large share of the
     rows is spread over many tasks: rows get a global position in (group, order),
@@ -84,6 +85,7 @@ def group_position(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     group = list(group)
     pos = global_position(df, group + list(order), "_gpos")
-    starts = pos.groupBy(*group).agg(F.min("_gpos").alias("_start"))
+    starts = pos.groupBy(*group).agg(F.min("_gpos").alias("_start"),
+                                     *([F.count(F.lit(1)).alias(size)] if size else []))
     out = join_null_safe(pos, small_side(starts), group)
     return out.withColumn(name, F.col("_gpos") - F.col("_start")).drop("_gpos", "_start")
