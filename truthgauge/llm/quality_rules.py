@@ -150,9 +150,11 @@ def estimate(votes: DataFrame, n_rules: int, rounds: int = 30) -> RuleModel:
         if not rows:
             return model  # no documents
         n = rows[0].good + rows[0].bad
-        model = RuleModel(share(rows[0].good, n, _GOOD, _TRUST_GOOD * n),
-                          [(share(r.objects_good, r.votes_good, _ON_GOOD, _TRUST_ON_GOOD * n),
-                            share(r.objects_bad, r.votes_bad, _ON_BAD, _TRUST_ON_BAD * n)) for r in rows])
+        before, model = model, RuleModel(share(rows[0].good, n, _GOOD, _TRUST_GOOD * n),
+                                          [(share(r.objects_good, r.votes_good, _ON_GOOD, _TRUST_ON_GOOD * n),
+                                            share(r.objects_bad, r.votes_bad, _ON_BAD, _TRUST_ON_BAD * n)) for r in rows])
+        if max(abs(x - y) for old, new in zip(before.objects, model.objects) for x, y in zip(old, new)) < 1e-4:
+            break
     return model
 
 
