@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import actuals, audit, critics, generation, jobs, price_reports, reviews, tables
+from .plans import accuracy, actuals, audit, critics, generation, jobs, price_reports, releases, reviews, tables
 from .streaming import ingest as streams
 
 MODULES = [price_reports, reviews, critics, actuals, audit, generation, tables, streams]

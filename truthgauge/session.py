@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -80,10 +79,3 @@ def store_dir(spark: SparkSession) -> str:
     path = base + "/truthgauge-store"
     spark.conf.set("truthgauge.store.dir", path)
     return path
-
-
-def env_int(name: str, default: int) -> int:
-    try:
-        return int(os.environ.get(name, default))
-    except ValueError:
-        return default
