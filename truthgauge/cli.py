@@ -14,7 +14,7 @@ import sys
 from .plans import accuracy, actuals, audit, critics, generation, jobs, price_reports, releases, reviews, tables
 from .streaming import ingest as streams
 
-MODULES = [price_reports, reviews, critics, actuals, audit, generation, tables, streams]
+MODULES = [price_reports, releases, reviews, critics, accuracy, actuals, audit, generation, tables, streams]
 JOBS = {name: getattr(jobs, name) for name in (
     "ingest_price_responses", "ingest_review_responses", "load_actuals", "audit_run_quality", "migrate_audit_table")}
 JOBS |= {"upsert_prices": jobs.upsert_prices, "publish_kpi_views": jobs.publish_kpi_views,
