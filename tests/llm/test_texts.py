@@ -125,6 +125,34 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
     assert sum(r.component != classes[r.id] for r in found) <= 3
 
 
+def test_vectors_with_a_common_direction_stay_apart_in_the_index(spark):
+    """Made-up vectors with a mean cosine of 0.7, a tenth of them near copies of others just above the limit."""
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(unit(rng.normal(size=(3000, 64))) * np.sqrt(0.3) + unit(rng.normal(size=64)) * np.sqrt(0.7))
+    away = rng.normal(size=(300, 64))
+    away = unit(away - (away * x[:300]).sum(axis=1, keepdims=True) * x[:300])
+    x[300:600] = 0.981 * x[:300] + np.sqrt(1 - 0.981 ** 2) * away
+    sizes = Counter(k for own in near_vectors.PivotIndex(x, 64).lists(x) for k in own)
+    assert max(sizes.values()) <= 0.04 * len(x)
+    found = near_vectors.linked_vectors(spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())],
+                                                              "id bigint, vector array<double>, label int")).collect()
+    near = np.triu(x @ x.T >= 0.98, 1).sum()
+    assert near >= 300 and 0.98 * 2 * near <= sum(r.n_links for r in found) <= 2 * near
+
+
+def test_equal_and_extreme_vectors(spark):
+    small, large = [1e-200, 2e-200, 0.0], [1e200, 2e200, 0.0]
+    rows = [(i, [1.0, 2.0, 3.0], 1, "x") for i in range(50)] + [(50, [3.0, 2.0, 1.0], 1, "x"), (50, [3.0, 2.0, 1.0], 1, "y")]
+    rows += [(60, small, 1, "x"), (61, large, 1, "x"), (62, large, 2, "x"), (63, [1.0], 1, "x"), (64, [2.0], 1, "x")]
+    df = spark.createDataFrame(rows, "id bigint, vector array<double>, label int, copies string")
+    found = {r.id: (r.n_links, r.component) for r in near_vectors.linked_vectors(df).collect()}
+    assert all(found[i] == (49, 0) for i in range(50))
+    assert [found[i] for i in (50, 60, 61, 62, 63, 64)] == [(0, 50), (1, 60), (1, 60), (0, 62), (1, 63), (1, 63)]
+    assert near_vectors.linked_vectors(df).count() == len(rows)
+    assert near_vectors.linked_vectors(df.limit(0)).count() == 0
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
