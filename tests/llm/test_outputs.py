@@ -33,6 +33,49 @@ def test_chat_windows_read_back(spark):
     assert chat_format.training_windows(df.limit(0)).count() == 0
 
 
+def _plain_windows(turns, budget, history):
+    """Windows of (role, tokens) turns, as lists of (turn, repeated)."""
+    system = turns[0][1] if turns[0][0] == "system" else 0
+    room = max(budget - history - system, budget // 4)
+    step, start, slots = room * 3 // 4, 0, defaultdict(list)
+    for i, (_, tokens) in enumerate(turns):
+        slots[start // step, start % step + tokens > room].append(i)
+        start += tokens
+    out, before = [], []
+    for _, own in sorted(slots.items()):
+        left = min(history, budget - system - sum(turns[i][1] for i in own))
+        repeats = []
+        for i in reversed(before):
+            left -= turns[i][1]
+            if left < 0 or (system and i == 0):
+                break
+            repeats.insert(0, i)
+        out.append([(i, True) for i in ([0] if system and before else []) + repeats] + [(i, False) for i in own])
+        before = own
+    return out
+
+
+def test_windows_keep_their_budget(spark):
+    """Made-up conversations, one of them over several thousand turns, each turn named by its number."""
+    rng, rows, plain = np.random.default_rng(8), [], {}
+    for conv, (n, longest) in enumerate([(1, 50), (40, 400), (300, 900), (60, 6000), (3000, 300)]):
+        texts = [f"{i}:".ljust(int(k), ".") for i, k in enumerate(rng.integers(8, longest, n))]
+        roles = ["system" if i == 0 and conv != 1 else ("assistant", "user")[i % 2] for i in range(n)]
+        rows += [(conv, i, r, t) for i, (r, t) in enumerate(zip(roles, texts))]
+        plain[conv] = [(r, -(-len(t) // 4) + 4) for r, t in zip(roles, texts)]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = defaultdict(list)
+    for r in chat_format.training_windows(df, 1000, 200).orderBy("conv_id", "window").collect():
+        assert r.window == len(found[r.conv_id])
+        numbers = [int(part.split("|>")[1].split(":")[0]) for part in r.formatted.split("</s>")[:-1]]
+        found[r.conv_id].append([(i, k < r.n_repeated) for k, i in enumerate(numbers)])
+    for conv, turns in plain.items():
+        assert found[conv] == _plain_windows(turns, 1000, 200)
+        for window in found[conv]:
+            new = [i for i, repeated in window if not repeated]
+            assert len(new) == 1 or sum(turns[i][1] for i, _ in window) <= 1000
+
+
 def test_archives_round_trip(spark):
     body = "<p>é</p>" * 20
     rows = [(1, "http://a/", body), (2, None, body), (3, "u", None), (4, "u", "short"), (5, "u", "short"),

@@ -4,6 +4,7 @@ Each turn is written as ``<|role|>text</s>``. Prefix sums of the turns' estimate
 tokens cut a conversation into windows of whole turns. Every window after the first
 starts with the system turn and the last turns before it, as far as the history
 budget goes; those repeats carry no loss, so each assistant text is learnt once.
+The budget of a window covers its new turns and its repeats.
 Everything here is a DataFrame expression.
 """
 
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE, END = "<|", "|>", "</s>"
-WINDOW_TOKENS = 2048   # new turns start within so many tokens of a window
-HISTORY_TOKENS = 512   # repeated from the window before
+WINDOW_TOKENS = 2048   # in a window, repeats included
+HISTORY_TOKENS = 512   # repeated from the window before, at most
 BYTES_PER_TOKEN = 4    # estimate: UTF-8 bytes in a token
 TURN_TOKENS = 4        # for a turn's marks
 
@@ -37,12 +38,17 @@ def unescape(text: Column) -> Column:
 
 
 def _with_start(turns: DataFrame) -> DataFrame:
-    """Add _start: the tokens of the conversation before each turn."""
+    """Add _start, the tokens of the conversation before each turn, and _system, the
+    tokens of the system turn that the conversation starts with, or 0."""
     block = F.coalesce(F.floor(F.col("turn") / _BLOCK_TURNS), F.lit(-(1 << 62)))
     rows = turns.withColumn("_block", block)
-    sums = rows.groupBy("conv_id", "_block").agg(F.sum("_tokens").alias("_sum"))
-    before = F.sum("_sum").over(Window.partitionBy("conv_id").orderBy("_block")) - F.col("_sum")
-    sums = sums.select(F.col("conv_id").alias("_conv"), F.col("_block").alias("_b"), before.alias("_before"))
+    sums = rows.groupBy("conv_id", "_block").agg(
+        F.sum("_tokens").alias("_sum"), F.min(F.struct("turn", "role", (-F.col("_tokens")).alias("less"))).alias("_first"))
+    blocks = Window.partitionBy("conv_id").orderBy("_block")
+    first = F.first("_first").over(blocks)
+    sums = sums.select(F.col("conv_id").alias("_conv"), F.col("_block").alias("_b"),
+                       (F.sum("_sum").over(blocks) - F.col("_sum")).alias("_before"),
+                       F.when(first["role"] == "system", -first["less"]).otherwise(0).alias("_system"))
     inside = F.sum("_tokens").over(Window.partitionBy("conv_id", "_block").orderBy(*_ORDER)
                                    .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_tokens")
     joined = rows.withColumn("_inside", inside).join(
@@ -61,24 +67,33 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
     characters of ``formatted``, of the assistant texts learnt here).
 
     Turns go by turn number, then role and text; repeated rows stay repeated. A NULL
-    role or text is empty. A turn longer than a window is never cut. Other columns
-    are ignored.
+    role or text is empty. Turns are never cut: one that does not fit beside others has
+    a window of its own, with less history or none. Only there, or under a system turn
+    of more than half a window, can a window exceed its budget. Other columns are ignored.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     tokens = F.ceil(F.octet_length(text) / BYTES_PER_TOKEN) + TURN_TOKENS
     turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("_tokens"))
-    turns = _with_start(turns).withColumn("window", F.floor(F.col("_start") / window_tokens).cast("int"))
-    span = Window.partitionBy("conv_id", "window")
-    ends = F.max(F.col("_start") + F.col("_tokens")).over(span)
-    turns = turns.withColumn("_in_reach", ends - F.col("_start") <= history_tokens)
-    # The windows of a conversation that hold turns, in order: a long turn can leave
-    # a window number without any.
-    windows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set("window")).alias("_windows")) \
-        .withColumnRenamed("conv_id", "_conv")
-    turns = turns.join(windows, F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")
-    later = F.filter("_windows", lambda w: w > F.col("window"))
+    # New turns have the room that the repeats leave. A window takes the turns that start
+    # in three quarters of it; the last of them goes to a window of its own if it ends beyond.
+    room = F.greatest(window_tokens - history_tokens - F.col("_system"), F.lit(max(window_tokens // 4, 4)))
+    turns = _with_start(turns).withColumn("_room", room)
+    step = F.floor(F.col("_room") * 3 / 4)
+    place = F.floor(F.col("_start") / step)
+    alone = F.col("_start") - place * step + F.col("_tokens") > F.col("_room")
+    turns = turns.withColumn("_slot", 2 * place + alone.cast("int"))
+    spans = turns.groupBy("conv_id", "_slot").agg(F.sum("_tokens").alias("_own"),
+                                                  F.max(F.col("_start") + F.col("_tokens")).alias("_end"))
+    order = Window.partitionBy("conv_id").orderBy("_slot")
+    spans = spans.select(F.col("conv_id").alias("_conv"), F.col("_slot").alias("_s"), "_end",
+                         (F.row_number().over(order) - 1).alias("window"), F.lead("_own").over(order).alias("_next"),
+                         F.count(F.lit(1)).over(Window.partitionBy("conv_id")).cast("int").alias("_windows"))
+    turns = turns.join(spans, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_slot") == F.col("_s"))).drop("_conv", "_s")
     is_system = (F.col("role") == "system") & (F.col("_start") == 0)
-    repeats = F.when(is_system, later).when(F.col("_in_reach"), F.slice(later, 1, 1)).otherwise(F.array().cast("array<int>"))
+    history = F.least(F.lit(history_tokens), window_tokens - F.col("_system") - F.col("_next"))
+    in_reach = F.col("_next").isNotNull() & (F.col("_end") - F.col("_start") <= history)
+    repeats = F.when(is_system & (F.col("_windows") > 1), F.sequence(F.lit(1), F.col("_windows") - 1)) \
+        .when(~is_system & in_reach, F.array(F.col("window") + 1)).otherwise(F.array().cast("array<int>"))
     places = F.concat(F.array(F.struct(F.col("window").alias("window"), F.lit(False).alias("repeated"))),
                       F.transform(repeats, lambda w: F.struct(w.alias("window"), F.lit(True).alias("repeated"))))
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(CLOSE))
@@ -90,7 +105,7 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
     learnt = (F.col("role") == "assistant") & ~F.col("repeated")
     part = F.struct("_at", piece.alias("piece"), "repeated", learnt.alias("learnt"),
                     (F.col("_at") + F.length("_head")).alias("start"), F.length("_body").alias("length"))
-    # A window holds a bounded number of tokens besides its last turn.
+    # Only the turns of one window come together in a row.
     grouped = rows.withColumn("_at", before).groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(part)).alias("_parts"))
     loss = F.transform(F.filter("_parts", lambda p: p["learnt"]),
