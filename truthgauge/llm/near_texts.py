@@ -47,7 +47,7 @@ def runs(recall: float = TARGET_RECALL, branches: float = BRANCHES) -> int:
 
 
 def _sketches(text: Column) -> Column:
-    """Per text: number of shingles, two hashes of the whole set, and its tokens (0 where a range is empty), also as marks of one byte each."""
+    """Per text: number of shingles, two hashes of the whole set, and its tokens, and a mark of one byte for each range (0 where it is empty)."""
     @F.pandas_udf("size int, h1 bigint, h2 bigint, tokens array<int>, marks binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         texts, rows = ["" if t is None else t for t in texts], []
@@ -62,16 +62,15 @@ def _sketches(text: Column) -> Column:
                     h = np.array([s.sum(dtype=np.uint64), (s ^ (s >> np.uint64(31))).sum(dtype=np.uint64) * np.uint64(31)
                                   + np.bitwise_xor.reduce(s)], np.uint64).view(np.int64)
                 marks = np.where(full, tokens.view(np.uint32) // 2 % 255 + 1, 0).astype(np.uint8)
-                rows.append((len(s), h[0], h[1], tokens, marks.tobytes()))
+                rows.append((len(s), h[0], h[1], tokens[full], marks.tobytes()))
         return pd.DataFrame(rows, columns=["size", "h1", "h2", "tokens", "marks"])
     return sketch.asNondeterministic()(text)
 
 
 def _choices(path: Column, tokens: Column, min_similarity: float) -> Column:
     """The paths on which a set goes on from ``path``: a shared draw for each token."""
-    own = F.filter(tokens, lambda t: t != 0)
-    share = F.lit(BRANCHES / min_similarity * (1 << 30)) / F.size(own)
-    drawn = F.filter(own, lambda t: F.pmod(F.xxhash64(path, t), F.lit(1 << 30)) < share)
+    share = F.lit(BRANCHES / min_similarity * (1 << 30)) / F.size(tokens)
+    drawn = F.filter(tokens, lambda t: F.pmod(F.xxhash64(path, t), F.lit(1 << 30)) < share)
     return F.transform(drawn, lambda t: F.xxhash64(t, path))
 
 
