@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from ..operators.keys import bounded
 from .arrays import shingle_sets, slices
 from .frames import stored, text_batches
-from .links import LINKS, Rows, compare, components, counted, dealt, first_meeting
+from .links import BLOCK_ROWS, LINKS, Rows, compare, components, counted, dealt, first_meeting
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.998  # for pairs just at the minimum similarity
 BRANCHES = 2.0         # tokens that such a pair chooses in common, on average
-SMALL_BUCKET = 100
+SMALL_BUCKET = BLOCK_ROWS  # what one task compares at once is not split any further
 MAX_DEPTH = 6          # buckets that are still large are compared block by block
 ALIKE = 0.5            # mean share of their tokens that a bucket's sets have in common with one of them
 MAX_BROADCAST_BUCKETS = 50_000
