@@ -88,13 +88,14 @@ def _buckets(sets: DataFrame, min_similarity: float) -> DataFrame:
         large = met.filter(F.col("_size") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        large = large.join(sets, "id")
+        large = stored(large.join(sets, "id"))
         # One member stands for its bucket, drawn anew in each: how much do the others share with it?
         one = stored(large.groupBy("bucket").agg(F.min_by("tokens", F.xxhash64("id", "bucket")).alias("_one")))
         shared = F.size(F.array_intersect("tokens", "_one")) / F.size(F.array_distinct("tokens"))
         alike = stored(large.join(bounded(one, MAX_BROADCAST_BUCKETS), "bucket").groupBy("bucket")
                        .agg(F.avg(shared).alias("_alike"))
                        .filter(F.col("_alike") >= (ALIKE if depth < MAX_DEPTH else 0.0)).select("bucket"))
+        alike = bounded(alike, MAX_BROADCAST_BUCKETS)
         leaves.append(large.join(alike, "bucket", "left_semi").select("bucket", "id"))
         nodes = large.join(alike, "bucket", "left_anti").select(
             "id", F.explode(_choices(F.col("bucket"), F.col("tokens"), min_similarity)).alias("bucket"))
