@@ -115,6 +115,46 @@ def test_stream_price_ingest_equals_batch_merge(spark, data_dir):
     assert not diff(_rows(got), _rows(expect))
 
 
+def test_small_batches_of_price_replies_do_not_rewrite_the_table(spark, data_dir):
+    """Eight batches and a stop before the merge; afterwards every reply counts once."""
+    base = os.path.join(data_dir, "sf0.01")
+    responses, requests, writes = (read_table(spark, base, t) for t in ("price_responses", "price_requests", "price_writes"))
+    incoming, store = tempfile.mkdtemp(prefix="replies-", dir="/tmp"), _store(spark)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-", dir="/tmp") + "/p"
+
+    def run(store):
+        stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        streams.price_ingest(spark, stream, requests, writes, store, checkpoint)
+
+    responses.repartition(8, "response_id").write.mode("append").parquet(incoming)
+    stopped = _Stops(spark, store.root)
+    stopped.writes = 8  # one append for each batch
+    with pytest.raises(Exception, match="price_state"):
+        run(stopped)
+    assert not store.exists("price_state")
+    current = _rows(streams.current_prices(store, writes).select(*streams.STATE_COLUMNS))
+    run(store)
+    run(store)  # nothing new: no further snapshot
+    assert store.current_version("price_state") == 1
+    expect = _rows(streams.stream_price_ingest(spark, base))
+    assert not diff(current, expect)
+    assert not diff(_rows(store.read("price_state").select(*streams.STATE_COLUMNS)), expect)
+    assert store.read("price_replies").select("response_id").distinct().count() == responses.count()
+
+
+def test_a_long_run_merges_price_replies_now_and_then(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    responses, requests, writes = (read_table(spark, base, t) for t in ("price_responses", "price_requests", "price_writes"))
+    incoming, store = tempfile.mkdtemp(prefix="replies-", dir="/tmp"), _store(spark)
+    responses.repartition(4, "response_id").write.mode("append").parquet(incoming)
+    monkeypatch.setattr(streams, "MERGE_SHARE", 0.05)
+    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+    streams.price_ingest(spark, stream, requests, writes, store, tempfile.mkdtemp(prefix="ckpt-", dir="/tmp") + "/p")
+    assert store.current_version("price_state") > 1
+    expect = streams.stream_price_ingest(spark, base)
+    assert not diff(_rows(store.read("price_state").select(*streams.STATE_COLUMNS)), _rows(expect))
+
+
 def test_stream_review_ingest_equals_batch(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     got = streams.stream_review_ingest(spark, base).drop("response_id")

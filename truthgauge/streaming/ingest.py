@@ -2,8 +2,8 @@
 
 Every stream checkpoints its progress (offsets and state) in a folder of the
 session's checkpoint directory, so a restarted query resumes where it stopped.
-Micro-batches are applied with ``foreachBatch``: each batch commits a new
-snapshot of the table it maintains, and the merge is idempotent, so a batch that
+Micro-batches are applied with ``foreachBatch``: a batch appends to a log or commits
+a new snapshot of the table it maintains, and merges are idempotent, so a batch that
 is replayed after a failure changes nothing.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.rounding import half_up
 from ..functions.times import utc_date
 
-from ..operators.keys import join_null_safe, latest_per_key, materialize
+from ..operators.keys import join_null_safe, latest_per_key, materialize, small_side
 from ..plans import generation as G
 from ..plans import prices as P
 from ..plans import reviews as R
@@ -28,6 +28,9 @@ from ..sources.tables import SnapshotStore, _fs, read_table, table_path
 PRICE_ORDER = ["inserted_at", "_src", "_id1", "_id2"]
 STATE_COLUMNS = ["run_id", "area", "month", "model", "price_usd", "source_used", "inserted_at"]
 
+# The price table is written anew once the replies that wait for it reach this share of its rows.
+MERGE_SHARE = 0.25
+
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int = 16) -> DataFrame:
     """Stream the files of table ``name`` under ``base`` as they arrive."""
@@ -68,31 +71,49 @@ def _ordered_replies(rows: DataFrame) -> DataFrame:
                      F.col("position").alias("_id2"))
 
 
+def current_prices(store: SnapshotStore, writes: DataFrame) -> DataFrame:
+    """The stored prices as of the last batch: the newest snapshot (before the first one,
+    the write log) with all replies kept since. Merging a reply twice changes nothing."""
+    rows = store.read("price_state") if store.exists("price_state") else _ordered_writes(writes)
+    if store.exists("price_replies"):
+        rows = rows.unionByName(_ordered_replies(store.read("price_replies")))
+    return latest_per_key(rows, P.PRICE_KEY, PRICE_ORDER)
+
+
 def price_ingest(spark: SparkSession, replies: DataFrame, requests: DataFrame, writes: DataFrame,
                  store: SnapshotStore, checkpoint: str) -> None:
     """Keep the stored price table current as price replies stream in.
 
     The table starts as the latest write per key of ``writes``; ingested rows rank
     after every existing write with the same time, then by (response_id, position).
-    Parsed replies (unparsed ones with their status) are kept in 'price_replies'.
+    A batch appends its parsed replies (unparsed ones with their status) to
+    'price_replies', and ``current_prices`` counts them from then on. They are merged
+    into a new snapshot of 'price_state' when the run ends, and before that whenever
+    they have grown by ``MERGE_SHARE`` of the table: rewriting the table for every
+    batch would cost its whole size each time.
     """
-    def current() -> DataFrame:
-        # Before the first commit the state is the write log itself.
-        return store.read("price_state") if store.exists("price_state") else _ordered_writes(writes)
+    def merged() -> int:
+        """Rows of 'price_replies' that the newest snapshot holds, -1 before the first."""
+        return store.read("price_merges").agg(F.max("replies")).first()[0] if store.exists("price_merges") else -1
+
+    def merge(least: float) -> None:
+        logged = store.read("price_replies").count() if store.exists("price_replies") else 0
+        if logged - merged() >= least:
+            store.write("price_state", current_prices(store, writes))
+            store.append("price_merges", spark.createDataFrame([(logged,)], "replies bigint"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = G.price_reply_rows(batch, requests)
+        ids = small_side(batch.select("response_id", "request_id"))
+        rows = G.price_reply_rows(batch, requests.join(ids, "request_id", "left_semi"))
         if store.exists("price_replies"):
-            rows = rows.join(store.read("price_replies").select("response_id").distinct(),
-                             "response_id", "left_anti")
+            known = store.read("price_replies").select("response_id").join(ids, "response_id", "left_semi")
+            rows = rows.join(known.distinct(), "response_id", "left_anti")
         store.append("price_replies", rows)
-        fresh = store.read("price_replies").join(batch.select("response_id"), "response_id", "left_semi")
-        merged = current().unionByName(_ordered_replies(fresh))
-        store.write("price_state", latest_per_key(merged, P.PRICE_KEY, PRICE_ORDER))
+        table = store.read("price_state") if store.exists("price_state") else writes
+        merge(max(1, MERGE_SHARE * table.count()))
 
     run_to_end(replies, handle, checkpoint)
-    if not store.exists("price_state"):
-        store.write("price_state", latest_per_key(current(), P.PRICE_KEY, PRICE_ORDER))
+    merge(1)
 
 
 def stream_price_ingest(spark: SparkSession, base: str) -> DataFrame:
