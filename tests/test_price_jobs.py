@@ -2,6 +2,7 @@
 few rows worked out by hand. All rows are made up for the tests or come from the tables."""
 
 import os
+import re
 import uuid
 from collections import defaultdict
 from datetime import datetime
@@ -92,6 +93,29 @@ def test_a_second_audit_finds_nothing(spark, data_dir):
     assert {r.run_id for r in again.collect()} == {new.run_id[0]}
 
 
+def test_many_pending_runs_do_not_bring_the_writes_of_a_run_into_one_task(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.01")
+    columns = ["log_id", "run_id", "model", "area", "check_name", "records_checked", "records_failed", "severity"]
+    few = jobs.audit_pending_runs(spark, base, store=_store(spark)).select(*columns)
+    plans, run_checks = [], jobs.Q.run_checks
+
+    def seen(stored, *args):
+        plans.append(stored._jdf.queryExecution().executedPlan().toString())
+        return run_checks(stored, *args)
+
+    monkeypatch.setattr(jobs.Q, "run_checks", seen)
+    spark.conf.set("truthgauge.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = jobs.audit_pending_runs(spark, base, store=_store(spark)).select(*columns)
+        assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+    finally:
+        spark.conf.unset("truthgauge.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plans[0])
+    assert shuffles and all("month" in keys for keys in shuffles)
+
+
 def test_revisions(spark, data_dir):
     at = [datetime(2025, 1, d) for d in (1, 2)]
     stored = spark.createDataFrame([

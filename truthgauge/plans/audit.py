@@ -20,19 +20,21 @@ RUN_CHECKS = ["null_price_check", "out_of_range_check"]
 
 
 def run_checks(stored: DataFrame, first_log_id: F.Column, logged_at: F.Column | None = None,
-               run_ids: Sequence[str] | None = None) -> DataFrame:
+               run_ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Two audit rows per (run_id, model, area) of the stored prices, of all runs or
-    of ``run_ids``:
+    of ``run_ids``, a list or a frame with that column:
     'null_price_check' (warning on any NULL) and 'out_of_range_check' (critical on
     any value outside the range), else 'info'. Log ids follow ``first_log_id`` in
     (run_id, model, area, check_name) order, NULLs first."""
-    if run_ids is not None:
+    if run_ids is not None and not isinstance(run_ids, DataFrame):
         stored = stored.filter(F.col("run_id").isin(list(run_ids)))
     p = F.col("price_usd")
     g = stored.groupBy("run_id", "model", "area").agg(
         F.count(F.lit(1)).alias("checked"),
         F.count_if(p.isNull()).alias("nulls"),
         F.count_if(p.isNotNull() & ((p < LOW_PRICE) | (p > HIGH_PRICE))).alias("oor"))
+    if isinstance(run_ids, DataFrame):
+        g = g.join(run_ids, "run_id", "left_semi")
     checks = F.array(
         F.struct(F.lit("null_price_check").alias("check_name"), F.col("nulls").alias("records_failed"),
                  F.when(F.col("nulls") > 0, "warning").otherwise("info").alias("severity")),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PRICE_WRITES
-from ..operators.keys import materialize, small_side
+from ..operators.keys import is_small, materialize
 from ..session import store_dir
 from ..sources.tables import SnapshotStore, read_table
 from . import actuals as A
@@ -145,7 +145,7 @@ def load_actuals(spark: SparkSession, base: str, store: SnapshotStore | None = N
 
 
 def append_checks(store: SnapshotStore, audit: DataFrame, stored: DataFrame,
-                  run_ids: Sequence[str] | None = None) -> DataFrame:
+                  run_ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Check the stored prices of all runs, or of ``run_ids``, and append the audit rows
     in one write. The stored audit log starts as ``audit``. Returns the rows appended."""
     if not store.exists("quality_audit"):
@@ -167,16 +167,20 @@ def audit_pending_runs(spark: SparkSession, base: str, run_ids: Sequence[str] |
     """Audit the runs of ``base`` that the audit log doesn't know yet, or ``run_ids``, and
     append their checks to it; returns the new rows. Run again it finds nothing to do.
 
-    Writes of audited runs are left out before the latest write of each key is looked
-    for, so the work follows the number of new runs."""
+    While the new runs are few, writes of other runs are left out before the latest write
+    of each key is looked for. Many new runs are picked from the counts per run instead:
+    one run can hold a large share of all writes, and a shuffle of the writes by run would
+    bring them into one task."""
     store = store or fresh_store(spark, "audit")
     log_table = store.read("quality_audit") if store.exists("quality_audit") else read_table(spark, base, "quality_audit")
     writes = read_table(spark, base, "price_writes")
+    runs = run_ids
     if run_ids is None:
         audited = log_table.filter(F.col("check_name").isin(Q.RUN_CHECKS)).select("run_id")
-        pending = writes.select("run_id").distinct().join(audited, "run_id", "left_anti")
-        writes = writes.join(small_side(pending), "run_id", "left_semi")
-    return append_checks(store, log_table, P.stored_prices(writes, P.REPORT_COLUMNS), run_ids)
+        runs = materialize(writes.select("run_id").distinct().join(audited, "run_id", "left_anti"))
+        if is_small(runs):
+            writes, runs = writes.join(F.broadcast(runs), "run_id", "left_semi"), None
+    return append_checks(store, log_table, P.stored_prices(writes, P.REPORT_COLUMNS), runs)
 
 
 def migrate_audit_table(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
